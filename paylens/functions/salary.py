@@ -22,29 +22,93 @@ from paylens.functions.text import WHITESPACE_CLASS, digit_value, fold_digits
 SALARY_STRUCT = "struct<min_salary:double,max_salary:double,avg_salary:double>"
 
 
+def _as_stages(stages, out: str) -> Column:
+    """Fold staged definitions into one expression (for use on a bare column)."""
+    env: dict[str, Column] = {}
+    for stage in stages:
+        for name, build in stage.items():
+            env[name] = build(env)
+    return env[out]
+
+
+def normalize_stages(raw: Column) -> list[dict]:
+    """Salary-text normalisation as successive named steps.
+
+    Each step reads earlier steps by name (``env``), so applied as separate
+    projections every regex runs once per row; see :func:`apply_stages`.
+    """
+    return [
+        {"_ns": lambda e: F.upper(F.regexp_replace(fold_digits(raw), r"[^\p{L}\p{N}.\-]", ""))},
+        {
+            "_nr": lambda e: F.regexp_extract(e["_ns"], r"[0-9]+-[0-9]+K", 0),
+            "_nd": lambda e: F.regexp_extract(e["_ns"], r"^([0-9]+)K", 1),
+        },
+        {
+            "_nn": lambda e: digit_value(e["_nd"]),
+            "_nh": lambda e: F.when(F.length(e["_nd"]) == 4, F.substring(e["_nd"], 1, 2)).when(
+                F.length(e["_nd"]) == 3, F.substring(e["_nd"], 1, 1)
+            ),
+            "_nt": lambda e: F.when(F.length(e["_nd"]) == 4, F.substring(e["_nd"], 3, 2)).when(
+                F.length(e["_nd"]) == 3, F.substring(e["_nd"], 2, 2)
+            ),
+        },
+        {
+            "salary_norm": lambda e: F.when(raw.isNull() | (raw == ""), F.lit(None).cast("string"))
+            .when(e["_nr"] != "", e["_nr"])
+            .when(e["_nd"] == "", F.lit(None).cast("string"))
+            .when(
+                (e["_nn"] > 100) & e["_nh"].isNotNull() & (e["_nh"].cast("int") < e["_nt"].cast("int")),
+                F.concat(e["_nh"], F.lit("-"), e["_nt"], F.lit("K")),
+            )
+            .when(e["_nn"] <= 200, e["_ns"])
+        },
+    ]
+
+
 def normalize_salary_text(raw: Column) -> Column:
     """Screen-read salary text to a normalised salary string, or null.
 
     Keeps Unicode letters, numbers, ``-`` and ``.``, upper-cases, then returns
     the first ``digits-digitsK``; failing that, text starting ``digitsK`` is
     split into a rising pair when it has three or four digits over 100, or
-    kept whole when its number is at most 200.
+    kept whole when its number is at most 200.  On DataFrames prefer
+    :func:`apply_stages` with :func:`normalize_stages`, which names each step.
     """
-    s = F.upper(F.regexp_replace(fold_digits(raw), r"[^\p{L}\p{N}.\-]", ""))
-    ranged = F.regexp_extract(s, r"[0-9]+-[0-9]+K", 0)
-    lead = F.regexp_extract(s, r"^([0-9]+)K", 1)
-    n = digit_value(lead)
-    nlen = F.length(lead)
-    head = F.when(nlen == 4, F.substring(lead, 1, 2)).when(nlen == 3, F.substring(lead, 1, 1))
-    tail = F.when(nlen == 4, F.substring(lead, 3, 2)).when(nlen == 3, F.substring(lead, 2, 2))
-    split_ok = (n > 100) & head.isNotNull() & (head.cast("int") < tail.cast("int"))
-    return (
-        F.when(raw.isNull() | (raw == ""), F.lit(None).cast("string"))
-        .when(ranged != "", ranged)
-        .when(lead == "", F.lit(None).cast("string"))
-        .when(split_ok, F.concat(head, F.lit("-"), tail, F.lit("K")))
-        .when(n <= 200, s)
-    )
+    return _as_stages(normalize_stages(raw), "salary_norm")
+
+
+def salary_stages(salary: Column) -> list[dict]:
+    """Salary parsing as successive named steps ending in ``min_salary``,
+    ``max_salary`` and ``avg_salary``."""
+    pair = rf"([0-9]+){WHITESPACE_CLASS}*-{WHITESPACE_CLASS}*([0-9]+)"
+    return [
+        {"_ps": lambda e: fold_digits(salary)},
+        {
+            "_pa": lambda e: digit_value(F.regexp_extract(e["_ps"], pair, 1)),
+            "_pb": lambda e: digit_value(F.regexp_extract(e["_ps"], pair, 2)),
+            "_pn": lambda e: digit_value(F.regexp_extract(e["_ps"], r"[0-9]+", 0)),
+        },
+        {
+            "_plo": lambda e: F.when(e["_pa"].isNotNull(), F.when(e["_pa"] > 1000, e["_pa"] / 1000).otherwise(e["_pa"]))
+            .when(e["_pn"] <= 200, e["_pn"])
+            .when(e["_pn"] <= 9999, F.floor(e["_pn"] / 100).cast("double")),
+            "_phi": lambda e: F.when(e["_pa"].isNotNull(), F.when(e["_pa"] > 1000, e["_pb"] / 1000).otherwise(e["_pb"]))
+            .when(e["_pn"] <= 200, e["_pn"])
+            .when(e["_pn"] <= 9999, e["_pn"] % 100),
+        },
+        {
+            "_pok": lambda e: e["_plo"].isNotNull() & e["_phi"].isNotNull() & (e["_plo"] <= 200) & (e["_phi"] <= 200),
+        },
+        {
+            "_plow": lambda e: F.when(e["_pok"], F.least(e["_plo"], e["_phi"])),
+            "_phigh": lambda e: F.when(e["_pok"], F.greatest(e["_plo"], e["_phi"])),
+        },
+        {
+            "min_salary": lambda e: e["_plow"] * 1000,
+            "max_salary": lambda e: e["_phigh"] * 1000,
+            "avg_salary": lambda e: (e["_plow"] + e["_phigh"]) * 500,
+        },
+    ]
 
 
 def parse_salary(salary: Column) -> Column:
@@ -54,25 +118,25 @@ def parse_salary(salary: Column) -> Column:
     ``a - b`` is read in thousands unless ``a`` exceeds 1000, in which case both
     are yuan; otherwise the first digit run ``n`` is one value when it is at most
     200 and a fused pair ``n div 100``, ``n mod 100`` up to 9999.  Bounds over
-    200 thousand reject the text; reversed bounds are swapped.
+    200 thousand reject the text; reversed bounds are swapped.  On DataFrames
+    prefer :func:`apply_stages` with :func:`salary_stages`.
     """
-    s = fold_digits(salary)
-    pair = rf"([0-9]+){WHITESPACE_CLASS}*-{WHITESPACE_CLASS}*([0-9]+)"
-    a = digit_value(F.regexp_extract(s, pair, 1))
-    b = digit_value(F.regexp_extract(s, pair, 2))
-    has_pair = a.isNotNull()
-    a_k = F.when(a > 1000, a / 1000).otherwise(a)
-    b_k = F.when(a > 1000, b / 1000).otherwise(b)
-    n = digit_value(F.regexp_extract(s, r"[0-9]+", 0))
-    single_lo = F.when(n <= 200, n).when(n <= 9999, F.floor(n / 100).cast("double"))
-    single_hi = F.when(n <= 200, n).when(n <= 9999, n % 100)
-    lo = F.when(has_pair, a_k).otherwise(single_lo)
-    hi = F.when(has_pair, b_k).otherwise(single_hi)
-    ok = lo.isNotNull() & hi.isNotNull() & (lo <= 200) & (hi <= 200)
-    low = F.when(ok, F.least(lo, hi))
-    high = F.when(ok, F.greatest(lo, hi))
-    return F.struct(
-        (low * 1000).alias("min_salary"),
-        (high * 1000).alias("max_salary"),
-        ((low + high) * 500).alias("avg_salary"),
-    )
+    stages = salary_stages(salary)
+    return F.struct(*[_as_stages(stages, c).alias(c) for c in ("min_salary", "max_salary", "avg_salary")])
+
+
+def apply_stages(df, stages: list[dict], keep: tuple[str, ...]):
+    """Add the staged columns one projection per stage, keeping only ``keep``.
+
+    Every step refers to earlier ones as columns, so an expensive step is
+    written once; the optimizer does not merge projections where that would
+    copy a non-trivial expression into several places.
+    """
+    temps = []
+    for stage in stages:
+        cols = {}
+        for name, build in stage.items():
+            cols[name] = build({n: F.col(n) for n in temps})
+        df = df.withColumns(cols)
+        temps.extend(cols)
+    return df.drop(*[t for t in temps if t not in keep])

@@ -17,12 +17,12 @@ from paylens.functions import (
     degree_label,
     extract_city,
     parse_degree,
-    parse_experience,
-    parse_salary,
-    skill_flags,
+    skill_flag,
     skill_tags,
     skill_text,
 )
+from paylens.functions.salary import apply_stages, salary_stages
+from paylens.functions.text import digit_value, fold_digits
 
 log = logging.getLogger("paylens")
 
@@ -45,15 +45,18 @@ CLEAN_COLUMNS = (
 ) + FLAG_COLUMNS
 
 
-def barrier(df: DataFrame) -> DataFrame:
-    """Pass rows through a one-row-per-row generator.
+def barrier(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Re-emit ``cols`` through a one-row-per-row generator.
 
     The optimizer pushes a filter on a computed column below the projection
     that computes it by copying the expression into the predicate, so an
-    expensive parser would run twice.  A generator stops that rewrite: filters
-    placed after the barrier see the parsed values as plain columns.
+    expensive parser would run twice.  Filters placed after the barrier see
+    ``cols`` as generator output and stay above it; the other columns pass
+    through the generator untouched, so unused ones are still pruned from the
+    scan.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+    others = [F.col(f"`{c}`") for c in df.columns if c not in cols]
+    return df.select(*others, F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in cols]))))
 
 
 def in_band(avg: Column, low: float = vocab.BAND_LOW, high: float = vocab.BAND_HIGH) -> Column:
@@ -64,9 +67,8 @@ def in_band(avg: Column, low: float = vocab.BAND_LOW, high: float = vocab.BAND_H
 def with_salary(df: DataFrame, salary_col: str = "salary") -> DataFrame:
     """Add ``min_salary``, ``max_salary`` and ``avg_salary`` parsed from ``salary_col``,
     behind a barrier so later filters on them do not re-run the parser."""
-    parsed = df.withColumn("_pay", parse_salary(F.col(salary_col)))
-    parsed = barrier(parsed)
-    return parsed.select(*[F.col(f"`{c}`") for c in df.columns], *[F.col(f"_pay.{c}").alias(c) for c in SALARY_COLUMNS])
+    staged = apply_stages(df, salary_stages(F.col(salary_col)), keep=SALARY_COLUMNS)
+    return barrier(staged, SALARY_COLUMNS)
 
 
 def drop_unparsed_salary(df: DataFrame) -> DataFrame:
@@ -79,17 +81,37 @@ def filter_salary_band(df: DataFrame, low: float = vocab.BAND_LOW, high: float =
     return df.where(in_band(F.col("avg_salary"), low, high))
 
 
+def text_field_stages(stored_names: bool = False) -> list[dict]:
+    """City, experience, degree and skill columns from ``title`` and ``raw_text``,
+    as named steps so the folded text and the search text are built once."""
+    name = vocab.stored_skill_column if stored_names else vocab.skill_column
+    rng = r"([0-9]+)-([0-9]+)年"
+    return [
+        {
+            "_city": lambda e: extract_city(F.col("raw_text")),
+            "_ft": lambda e: fold_digits(F.col("raw_text")),
+            "_st": lambda e: skill_text(F.col("title"), F.col("raw_text")),
+            "degree_value": lambda e: parse_degree(F.col("raw_text")),
+        },
+        {
+            "_ea": lambda e: digit_value(F.regexp_extract(e["_ft"], rng, 1)),
+            "_eb": lambda e: digit_value(F.regexp_extract(e["_ft"], rng, 2)),
+            "_e1": lambda e: digit_value(F.regexp_extract(e["_ft"], r"([0-9]+)年", 1)),
+            **{name(sk): (lambda e, sk=sk: skill_flag(e["_st"], sk)) for sk in vocab.SKILLS},
+        },
+        {
+            "exp_years": lambda e: F.when(e["_ea"].isNotNull(), (e["_ea"] + e["_eb"]) / 2)
+            .when(F.col("raw_text").contains("应届") | F.col("raw_text").contains("在校"), F.lit(0.5))
+            .when(e["_e1"].isNotNull(), e["_e1"])
+            .otherwise(F.lit(0.0)),
+        },
+    ]
+
+
 def add_text_fields(df: DataFrame, stored_names: bool = False) -> DataFrame:
-    """Add the city, experience, degree and skill columns from title and raw text."""
-    city = extract_city(F.col("raw_text"))
-    text = skill_text(F.col("title"), F.col("raw_text"))
-    return df.select(
-        "*",
-        city.alias("_city"),
-        parse_experience(F.col("raw_text")).alias("exp_years"),
-        parse_degree(F.col("raw_text")).alias("degree_value"),
-        *skill_flags(text, stored_names=stored_names),
-    )
+    """Add the city (as ``_city``), experience, degree and skill columns."""
+    keep = ("_city", "exp_years", "degree_value", *(STORED_FLAG_COLUMNS if stored_names else FLAG_COLUMNS))
+    return apply_stages(df, text_field_stages(stored_names), keep=keep)
 
 
 def clean_postings(

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions import guess_city_line, normalize_salary_text
+from paylens.functions import guess_city_line
+from paylens.functions.salary import apply_stages, normalize_stages
 from paylens.operators.cleaning import barrier
 
 POSTING_COLUMNS = ("title", "salary", "city", "raw_text")
@@ -31,7 +32,8 @@ def with_salary_norm(cards: DataFrame, salary_col: str = "salary_text") -> DataF
     A barrier follows so that a later filter on ``salary_norm`` reads the value
     instead of re-running the normaliser in the predicate.
     """
-    return barrier(cards.withColumn("salary_norm", normalize_salary_text(F.col(salary_col))))
+    staged = apply_stages(cards, normalize_stages(F.col(salary_col)), keep=("salary_norm",))
+    return barrier(staged, ("salary_norm",))
 
 
 def reject_bad_cards(cards: DataFrame, salary_col: str = "salary_text") -> DataFrame:

@@ -45,7 +45,8 @@ def _feature_input(df: DataFrame) -> DataFrame:
 
 def feature_pipeline() -> Pipeline:
     """Indexers keep every level in code-point order and send unseen or null
-    values to an extra slot that one-hot encoding drops (all zeros)."""
+    values to one extra, last level; one-hot encoding drops that last level,
+    so unseen values encode as all zeros and every seen level keeps its slot."""
     return Pipeline(
         stages=[
             StringIndexer(
@@ -58,7 +59,6 @@ def feature_pipeline() -> Pipeline:
                 inputCols=["city_idx", "degree_idx"],
                 outputCols=["city_vec", "degree_vec"],
                 dropLast=True,
-                handleInvalid="keep",
             ),
             VectorAssembler(
                 inputCols=["exp_years", *FLAG_COLUMNS, "city_vec", "degree_vec"],
