@@ -23,6 +23,7 @@ from paylens.functions import (
 )
 from paylens.functions.salary import apply_stages, salary_stages
 from paylens.functions.text import digit_value, fold_digits
+from paylens.session import spread
 
 log = logging.getLogger("paylens")
 
@@ -128,7 +129,7 @@ def clean_postings(
     for identity.  With ``observation``, the rows loaded, parsed and in band are
     counted during the same pass.
     """
-    base = raw.select(*id_cols, "title", "salary", "raw_text")
+    base = spread(raw.select(*id_cols, "title", "salary", "raw_text"))
     parsed = with_salary(base)
     if observation is not None:
         parsed = parsed.observe(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paylens.functions import guess_city_line
 from paylens.functions.salary import apply_stages, normalize_stages
 from paylens.operators.cleaning import barrier
+from paylens.session import spread
 
 POSTING_COLUMNS = ("title", "salary", "city", "raw_text")
 
@@ -32,7 +33,7 @@ def with_salary_norm(cards: DataFrame, salary_col: str = "salary_text") -> DataF
     A barrier follows so that a later filter on ``salary_norm`` reads the value
     instead of re-running the normaliser in the predicate.
     """
-    staged = apply_stages(cards, normalize_stages(F.col(salary_col)), keep=("salary_norm",))
+    staged = apply_stages(spread(cards), normalize_stages(F.col(salary_col)), keep=("salary_norm",))
     return barrier(staged, ("salary_norm",))
 
 

@@ -163,7 +163,7 @@ class ForestParams:
 
     num_trees: int = 200
     max_depth: int = 10
-    max_bins: int = 64
+    max_bins: int = 32
     min_instances_per_node: int = 1
     seed: int = 42
     feature_subset: str = "all"

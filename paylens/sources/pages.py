@@ -14,6 +14,8 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from paylens.session import spread
+
 CARD_SCHEMA = "page_id bigint, pos int, card_text string, salary_text string"
 CARD_CLASS = "job-card-wrapper"
 SALARY_CLASS = "salary"
@@ -156,4 +158,4 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def extract_cards(pages: DataFrame) -> DataFrame:
     """One row per card of each page: ``page_id, pos, card_text, salary_text``."""
-    return pages.select("page_id", "html").mapInPandas(_extract, CARD_SCHEMA)
+    return spread(pages.select("page_id", "html")).mapInPandas(_extract, CARD_SCHEMA)
