@@ -48,6 +48,7 @@ def first_contained(c: Column, words) -> Column:
 def digit_value(c: Column) -> Column:
     """A string of ASCII digits as a double; null for an empty match.
 
-    Digit runs are read as doubles so that long runs cannot overflow.
+    Digit runs are read as doubles so that long runs cannot overflow, and
+    ``try_cast`` turns the empty string of a failed match into null.
     """
-    return F.when(c != "", c.try_cast("double"))
+    return c.try_cast("double")

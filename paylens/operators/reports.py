@@ -105,39 +105,52 @@ BOX_LABELS = ("大专", "本科", "硕士", "博士")
 def salary_box_stats(export: DataFrame, labels=BOX_LABELS) -> DataFrame:
     """Box-plot figures per degree label: quartiles, 1.5-IQR whiskers, outliers.
 
-    Quartiles interpolate linearly between sorted values.  The fences come from
-    a first aggregation over at most ``len(labels)`` groups, so joining them
-    back is a broadcast of a table whose size is bounded by the label list.
+    Everything is computed from a histogram of (label, salary) counts, built
+    with partial aggregation in one scan; salaries take few distinct values, so
+    the histogram is small however many postings there are.  Quartiles
+    interpolate linearly at position ``p * (n - 1)`` of the sorted values,
+    located by running counts over each label's histogram.
     """
-    order = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("degree_label"))
-    vals = export.where(F.col("degree_label").isin(*labels)).select("degree_label", "avg_salary")
-    q = (
-        vals.groupBy("degree_label")
-        .agg(F.count(F.lit(1)).alias("n"), F.percentile("avg_salary", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-        .select(
-            "degree_label",
-            "n",
-            F.col("q")[0].alias("q1"),
-            F.col("q")[1].alias("median"),
-            F.col("q")[2].alias("q3"),
-        )
-        .withColumn("lo_fence", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
-        .withColumn("hi_fence", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    )
     v = F.col("avg_salary")
+    hist = (
+        export.where(F.col("degree_label").isin(*labels))
+        .groupBy("degree_label", "avg_salary")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    by_label = Window.partitionBy("degree_label")
+    running = by_label.orderBy("avg_salary").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.select("*", F.sum("c").over(running).alias("cum"), F.sum("c").over(by_label).alias("n"))
+
+    def value_at(index: Column) -> Column:
+        return F.min(F.when((F.col("cum") - F.col("c") <= index) & (index < F.col("cum")), v))
+
+    aggs = [F.max("n").alias("n")]
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        pos = F.lit(p) * (F.col("n") - 1)
+        aggs += [value_at(F.floor(pos)).alias(f"{name}_lo"), value_at(F.ceil(pos)).alias(f"{name}_hi"),
+                 F.max(pos - F.floor(pos)).alias(f"{name}_f")]
+    qs = ranked.groupBy("degree_label").agg(*aggs).select(
+        "degree_label",
+        "n",
+        *[(F.col(f"{q}_lo") + F.col(f"{q}_f") * (F.col(f"{q}_hi") - F.col(f"{q}_lo"))).alias(q) for q in ("q1", "median", "q3")],
+    )
+    fenced = qs.withColumn("lo_fence", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
+        "hi_fence", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
+    )
+    # At most one row per label: a broadcast whose size the label list bounds.
     whiskers = (
-        vals.join(F.broadcast(q.select("degree_label", "lo_fence", "hi_fence")), "degree_label")
+        hist.join(F.broadcast(fenced.select("degree_label", "lo_fence", "hi_fence")), "degree_label")
         .groupBy("degree_label")
         .agg(
             F.min(F.when(v >= F.col("lo_fence"), v)).alias("whisker_low"),
             F.max(F.when(v <= F.col("hi_fence"), v)).alias("whisker_high"),
-            F.count_if((v < F.col("lo_fence")) | (v > F.col("hi_fence"))).alias("n_outliers"),
+            F.sum(F.when((v < F.col("lo_fence")) | (v > F.col("hi_fence")), F.col("c")).otherwise(0)).alias("n_outliers"),
         )
     )
+    order = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("degree_label"))
     return (
-        q.join(whiskers, "degree_label")
-        .withColumn("_order", order)
-        .orderBy("_order")
+        fenced.join(whiskers, "degree_label")
+        .orderBy(order)
         .select("degree_label", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
     )
 
