@@ -90,3 +90,24 @@ def test_clean_table_roundtrip_names(spark, small_dir):
 
     assert back.count() == postings.clean_table(spark, small_dir).count()
     assert "has_machine_learning" in back.columns
+
+
+def test_read_postings_csv_from_files(spark, scratch):
+    # made-up snapshot files: one UTF-8 with a byte-order mark, one GBK
+    text = 'title,salary,city,raw_text\n数据分析师,15-25K,南京,"数据分析师\n南京·江宁区"\n'
+    with open(os.path.join(scratch, "a.csv"), "wb") as fh:
+        fh.write("\ufeff".encode() + text.encode("utf-8"))
+    with open(os.path.join(scratch, "b.csv"), "wb") as fh:
+        fh.write(text.encode("gbk"))
+    rows = csv_files.read_postings_csv(spark, scratch).orderBy("encoding").collect()
+    assert [(r["encoding"], r["record_no"], r["raw_text"]) for r in rows] == [
+        ("gbk", 1, "数据分析师\n南京·江宁区"),
+        ("utf-8", 1, "数据分析师\n南京·江宁区"),
+    ]
+
+
+def test_missing_path_is_an_error(spark, scratch):
+    import pytest
+
+    with pytest.raises(Exception):
+        csv_files.read_postings_csv(spark, os.path.join(scratch, "absent")).collect()
