@@ -243,3 +243,28 @@ def market_dashboard(labelled: DataFrame, annual_months: int = vocab.KPI_ANNUAL_
         premium = F.col(f"w{i}") - F.col(f"o{i}")
         rows.append(row("skill", F.lit(name), "premium", premium, overall & premium.isNotNull()))
     return g.select(F.explode(F.filter(F.array(*rows), lambda r: r.isNotNull())).alias("r")).select("r.*")
+
+
+def salary_by_experience(clean: DataFrame) -> DataFrame:
+    """Pay curve over required experience: postings, mean and median pay per
+    ``exp_years`` value, fewest years first."""
+    return (
+        clean.groupBy("exp_years")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("avg_salary").alias("mean_salary"),
+            F.median("avg_salary").alias("median_salary"),
+        )
+        .orderBy("exp_years")
+    )
+
+
+def city_degree_salary(labelled: DataFrame, min_count: int = 2) -> DataFrame:
+    """Mean pay per (city, degree label) cell with at least ``min_count``
+    postings: where a degree is worth most.  One two-key aggregation."""
+    return (
+        labelled.groupBy("city_clean", "degree_label")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("avg_salary").alias("mean_salary"))
+        .where(F.col("n") >= min_count)
+        .orderBy("city_clean", "degree_label")
+    )

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import cleaning, quality, reports
+from paylens.operators import cleaning, reports
 from paylens.plans.postings import clean_table, raw_postings, stored_clean_table
 from paylens.session import work_dir
 from paylens.sources import csv_files

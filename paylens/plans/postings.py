@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paylens import functions as fx
 from paylens.operators import cleaning, quality, reports
 from paylens.session import work_dir
-from paylens.sources.tables import load_clean_table, read_table, store_clean_table
+from paylens.sources.tables import load_clean_table, read_table
 
 
 def raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,3 +174,11 @@ def training_guards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(stored_clean_table(spark, data_dir))
+
+
+def salary_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.salary_by_experience(clean_table(spark, data_dir))
+
+
+def city_degree_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.city_degree_salary(cleaning.with_labels(clean_table(spark, data_dir)))

@@ -333,7 +333,19 @@ DOCUMENTS_DEDUP = (
     "SELECT min(doc_id) AS doc_id, count(*) AS n_copies FROM documents WHERE text IS NOT NULL GROUP BY text"
 )
 
+SALARY_BY_EXPERIENCE = CLEAN + (
+    "\nSELECT exp_years, count(*) AS n, avg(avg_salary) AS mean_salary, median(avg_salary) AS median_salary "
+    "FROM clean GROUP BY exp_years ORDER BY exp_years"
+)
+
+CITY_DEGREE_SALARY = CLEAN + (
+    "\nSELECT city_clean, degree_label, count(*) AS n, avg(avg_salary) AS mean_salary FROM labelled "
+    "GROUP BY city_clean, degree_label HAVING count(*) > 1 ORDER BY city_clean, degree_label"
+)
+
 ORACLE_SQL = {
+    "salary_by_experience": SALARY_BY_EXPERIENCE,
+    "city_degree_salary": CITY_DEGREE_SALARY,
     "extract_city": EXTRACT_CITY,
     "parse_salary": PARSE_SALARY,
     "drop_unparsed_salary": DROP_UNPARSED_SALARY,
