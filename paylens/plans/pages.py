@@ -28,8 +28,7 @@ def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_postings(pages: DataFrame) -> DataFrame:
     """Raw postings from pages: normalise, reject, then keep the first card per
     exact text in (fetched_at, page_id, pos) order."""
-    cards = cards_of(pages).join(pages.select("page_id", "fetched_at"), "page_id")
-    accepted = ingest.reject_bad_cards(cards)
+    accepted = ingest.reject_bad_cards(cards_of(pages, keep=("fetched_at",)))
     first = ingest.first_per_text(accepted, order_cols=PAGE_ORDER, carry=("salary_norm",))
     return ingest.card_to_posting(first, id_cols=("page_id", "pos"))
 

@@ -13,10 +13,10 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from paylens.session import spread
 
-CARD_SCHEMA = "page_id bigint, pos int, card_text string, salary_text string"
 CARD_CLASS = "job-card-wrapper"
 SALARY_CLASS = "salary"
 VOID_TAGS = frozenset(
@@ -145,17 +145,27 @@ def parse_cards(html: str) -> list[tuple[str, str | None]]:
     return out
 
 
-def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pages in batches:
-        rows = []
-        for page_id, html in zip(pages["page_id"], pages["html"]):
-            for pos, (text, salary) in enumerate(parse_cards(html), start=1):
-                rows.append((page_id, pos, text, salary))
-        yield pd.DataFrame(rows, columns=["page_id", "pos", "card_text", "salary_text"]).astype(
-            {"page_id": "int64", "pos": "int32"}
-        )
+def _extractor(keep: tuple[str, ...]):
+    columns = ["page_id", *keep, "pos", "card_text", "salary_text"]
 
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pages in batches:
+            rows = []
+            for page in pages.itertuples(index=False):
+                for pos, (text, salary) in enumerate(parse_cards(page.html), start=1):
+                    rows.append((page.page_id, *[getattr(page, k) for k in keep], pos, text, salary))
+            yield pd.DataFrame(rows, columns=columns).astype({"page_id": "int64", "pos": "int32"})
 
-def extract_cards(pages: DataFrame) -> DataFrame:
-    """One row per card of each page: ``page_id, pos, card_text, salary_text``."""
-    return spread(pages.select("page_id", "html")).mapInPandas(_extract, CARD_SCHEMA)
+    return extract
+
+
+def extract_cards(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per card of each page: ``page_id``, the ``keep`` columns of its
+    page, ``pos``, ``card_text`` and ``salary_text``."""
+    kept = [f for f in pages.schema.fields if f.name in keep]
+    schema = StructType(
+        [StructField("page_id", LongType())]
+        + [StructField(f.name, f.dataType) for f in kept]
+        + [StructField("pos", IntegerType()), StructField("card_text", StringType()), StructField("salary_text", StringType())]
+    )
+    return spread(pages.select("page_id", *keep, "html")).mapInPandas(_extractor(tuple(keep)), schema)
