@@ -23,35 +23,42 @@ def job_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_salary_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's screen-read salary text, normalised (null when not a salary)."""
     cards = ingest.distinct_cards(job_cards(spark, data_dir).select("seq", "salary_text"))
     return cards.select("seq", "salary_text", fx.normalize_salary_text(F.col("salary_text")).alias("salary_norm"))
 
 
 def reject_bad_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards whose salary text normalises; the rest are rejected."""
     cards = ingest.distinct_cards(job_cards(spark, data_dir).select("seq", "card_text", "salary_text"))
     return ingest.reject_bad_cards(cards).select("seq", "card_text", "salary_norm")
 
 
 def card_to_posting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four raw posting fields of every accepted card, before deduplication."""
     cards = ingest.distinct_cards(job_cards(spark, data_dir).select("seq", "card_text", "salary_text"))
     return ingest.card_to_posting(ingest.reject_bad_cards(cards))
 
 
 def guess_city_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collector's quick city guess for every card."""
     cards = ingest.distinct_cards(job_cards(spark, data_dir).select("seq", "card_text"))
     return cards.select("seq", fx.guess_city_line(F.col("card_text")).alias("city_guess"))
 
 
 def dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First accepted card per exact text, with how many cards shared the text."""
     accepted = ingest.reject_bad_cards(job_cards(spark, data_dir).select("seq", "card_text", "salary_text"))
     return ingest.dedup_postings(accepted)
 
 
 def ingest_cards_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw postings from captured cards: first readable card per exact text."""
     return ingest.ingest_cards(job_cards(spark, data_dir).select("seq", "card_text", "salary_text"))
 
 
 def take_first_postings(spark: SparkSession, data_dir: str, n: int = 300) -> DataFrame:
+    """The first ``n`` distinct postings in arrival order (the collection target)."""
     return ingest.take_first(ingest_cards_batch(spark, data_dir), n)
 
 
@@ -93,9 +100,11 @@ def collect_until_target(spark: SparkSession, data_dir: str, n: int = 300, out_d
 
 
 def cards_to_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured cards ingested, deduplicated and cleaned into the clean table."""
     postings = ingest_cards_batch(spark, data_dir)
     return cleaning.clean_postings(postings, id_cols=("seq",))
 
 
 def city_pay_from_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City pay ranking end to end from captured cards."""
     return reports.city_salary_ranking(cards_to_clean_table(spark, data_dir))

@@ -37,20 +37,24 @@ def trained_model(spark: SparkSession, data_dir: str) -> tuple[m.SalaryModel, Da
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows the salary model learns from."""
     return training_rows(spark, data_dir)
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's ordered feature names."""
     features = m.fit_features(training_rows(spark, data_dir))
     return m.one_hot_features(spark, m.feature_names_of(features))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training row as its feature vector and target."""
     rows = training_rows(spark, data_dir)
     return m.feature_matrix(m.encode(m.fit_features(rows), rows))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded exact 80/20 split of the training rows."""
     return m.exact_split(training_rows(spark, data_dir), "row_no").select("row_no", "split")
 
 
@@ -61,20 +65,24 @@ def fit_salary_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R² on both sides of the split and MAE on the test rows."""
     model, rows = trained_model(spark, data_dir)
     return m.evaluate(model.predict(rows))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most important features of the fitted forest."""
     model, _ = trained_model(spark, data_dir)
     return m.feature_importance(spark, model)
 
 
 def model_skill_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skills a trained model knows, as offered to users."""
     return m.model_skill_options(one_hot_features(spark, data_dir))
 
 
 def encode_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate profiles as feature vectors, with unseen city and degree flags."""
     features = m.fit_features(training_rows(spark, data_dir))
     encoded = m.encode_profiles(features, read_table(spark, data_dir, "candidate_profiles"))
     vec = F.when(F.col("exp_years").isNotNull(), m.vector_to_array("features"))

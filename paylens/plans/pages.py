@@ -18,10 +18,12 @@ PAGE_ORDER = ("fetched_at", "page_id", "pos")
 
 
 def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search-result pages as fetched."""
     return read_table(spark, data_dir, "listing_pages")
 
 
 def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card of every stored listing page, with its text lines and salary text."""
     return cards_of(listing_pages(spark, data_dir))
 
 
