@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from paylens.functions.text import WHITESPACE_CLASS, digit_value, fold_digits
 
-SALARY_STRUCT = "struct<min_salary:double,max_salary:double,avg_salary:double>"
 
 
 def _as_stages(stages, out: str) -> Column:

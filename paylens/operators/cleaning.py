@@ -27,7 +27,6 @@ from paylens.session import spread
 
 log = logging.getLogger("paylens")
 
-RAW_COLUMNS = ("title", "salary", "city", "raw_text")
 SALARY_COLUMNS = ("min_salary", "max_salary", "avg_salary")
 FLAG_COLUMNS = tuple(vocab.skill_column(s) for s in vocab.SKILLS)
 STORED_FLAG_COLUMNS = tuple(vocab.stored_skill_column(s) for s in vocab.SKILLS)

@@ -331,3 +331,21 @@ def load_model(spark: SparkSession, path: str) -> SalaryModel:
     pipeline = PipelineModel.load(f"{path}/{PIPELINE_DIR}")
     names = [r["feature"] for r in spark.read.parquet(f"{path}/{FEATURE_NAMES_DIR}").orderBy("position").collect()]
     return SalaryModel(pipeline, names)
+
+
+def error_by_city(predictions: DataFrame) -> DataFrame:
+    """Test-set error of the model per city: rows, mean target, mean prediction
+    and mean absolute error, worst city first.  One aggregation over the
+    scored test rows."""
+    y, p = F.col(LABEL), F.col("prediction")
+    return (
+        predictions.where(F.col("split") == "test")
+        .groupBy("city_clean")
+        .agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.avg(y).alias("mean_salary"),
+            F.avg(p).alias("mean_prediction"),
+            F.avg(F.abs(y - p)).alias("mae"),
+        )
+        .orderBy(F.desc("mae"), "city_clean")
+    )

@@ -132,3 +132,9 @@ def score_candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     if unseen["c"] or unseen["d"]:
         log.warning("%d profiles name an unseen city, %d an unseen degree", unseen["c"], unseen["d"])
     return scored
+
+
+def model_error_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the salary model is weakest: test-set error per city."""
+    model, rows = trained_model(spark, data_dir)
+    return m.error_by_city(model.predict(rows))

@@ -68,3 +68,16 @@ def test_forest_invariants_and_roundtrip(spark, small_dir, scratch):
         if r["monthly_salary"] is not None:
             assert math.floor(lo) <= r["monthly_salary"] <= hi
             assert 13 * r["monthly_salary"] <= r["annual_salary"] <= 13 * r["monthly_salary"] + 12
+
+
+def test_error_by_city_matches_predictions(spark, small_dir):
+    model, rows = jobs.trained_model(spark, small_dir)
+    scored = model.predict(rows).where("split = 'test'").select("city_clean", "avg_salary", "prediction").collect()
+    got = {r["city_clean"]: r for r in m.error_by_city(model.predict(rows)).collect()}
+    by_city = {}
+    for r in scored:
+        by_city.setdefault(r["city_clean"], []).append(abs(r["avg_salary"] - r["prediction"]))
+    assert set(got) == set(by_city)
+    for city, errs in by_city.items():
+        assert got[city]["n_test"] == len(errs)
+        assert math.isclose(got[city]["mae"], sum(errs) / len(errs), rel_tol=1e-9)
