@@ -320,10 +320,14 @@ def score_profiles(model: SalaryModel, profiles: DataFrame, annual_months: int =
     )
 
 
-def save_model(spark: SparkSession, model: SalaryModel, path: str) -> None:
-    """Save the pipeline and its ordered feature names together, replacing an earlier model."""
-    model.pipeline.write().overwrite().save(f"{path}/{PIPELINE_DIR}")
-    one_hot_features(spark, model.feature_names).coalesce(1).write.mode("overwrite").parquet(f"{path}/{FEATURE_NAMES_DIR}")
+def save_model(spark: SparkSession, model: SalaryModel, path: str, replace: bool = False) -> None:
+    """Save the pipeline and its ordered feature names together.  With
+    ``replace`` an earlier model at ``path`` is replaced; otherwise an existing
+    model there is an error."""
+    writer = model.pipeline.write()
+    (writer.overwrite() if replace else writer).save(f"{path}/{PIPELINE_DIR}")
+    names = one_hot_features(spark, model.feature_names).coalesce(1).write
+    names.mode("overwrite" if replace else "errorifexists").parquet(f"{path}/{FEATURE_NAMES_DIR}")
 
 
 def load_model(spark: SparkSession, path: str) -> SalaryModel:

@@ -74,7 +74,7 @@ def collect_until_target(spark: SparkSession, data_dir: str, n: int = 300, out_d
     out_dir = out_dir or work_dir(spark, "collect")
     table, snapshot = f"{out_dir}/collected", f"{out_dir}/snapshot"
     cards = job_cards(spark, data_dir).select("seq", "batch_no", "card_text", "salary_text")
-    have, batch, stop_batch = 0, None, None
+    have, batch, stop_batch, saved = 0, None, None, False
     while have < n:
         nxt = cards.where(F.col("batch_no") > batch) if batch is not None else cards
         batch = nxt.agg(F.min("batch_no")).first()[0]
@@ -89,7 +89,9 @@ def collect_until_target(spark: SparkSession, data_dir: str, n: int = 300, out_d
         added.write.mode("append").parquet(table)
         total = spark.read.parquet(table).count()
         if total > have:
-            csv_files.write_csv(spark.read.parquet(table).orderBy("seq").select(*ingest.POSTING_COLUMNS), snapshot)
+            # after the first save, each save replaces the snapshot this run wrote
+            snap = spark.read.parquet(table).orderBy("seq").select(*ingest.POSTING_COLUMNS)
+            saved = csv_files.write_csv(snap, snapshot, replace=saved) or saved
             log.info("batch %s: %d postings collected", batch, total)
         have = total
     if stop_batch is None:

@@ -53,7 +53,7 @@ def read_csv_encoding_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_and_report(spark: SparkSession, clean: DataFrame, obs: Observation, name: str, order_cols) -> DataFrame:
     path = f"{work_dir(spark, name)}/clean"
-    cleaning.to_stored_names(clean).write.mode("overwrite").parquet(path)
+    cleaning.to_stored_names(clean).write.parquet(path)
     cleaning.log_clean_funnel(obs)
     stored = load_clean_table(spark, path)
     for r in stored.orderBy(*[F.desc(c) for c in order_cols]).limit(5).select("city_clean", "raw_text").collect():
@@ -111,7 +111,7 @@ def clean_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'clean-roundtrip')}/clean"
     clean = clean_table(spark, data_dir)
     store_clean_table(clean, path)
-    store_clean_table(clean, path)
+    store_clean_table(clean, path, replace=True)  # the second write replaces the first
     return load_clean_table(spark, path).select("row_no", *cleaning.CLEAN_COLUMNS)
 
 

@@ -25,7 +25,7 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with their seeded 80/20 split, written once so that the
     split and the forest read a fixed table (lineage is cut there)."""
     path = f"{work_dir(spark, 'training')}/rows"
-    m.exact_split(training_rows(spark, data_dir), "row_no").write.mode("overwrite").parquet(path)
+    m.exact_split(training_rows(spark, data_dir), "row_no").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -106,7 +106,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'model-roundtrip')}/salary_model"
     model, _ = trained_model(spark, data_dir)
     m.save_model(spark, model, path)
-    m.save_model(spark, model, path)
+    m.save_model(spark, model, path, replace=True)  # saving again replaces the model this run saved
     fresh = spark.newSession()
     loaded = m.load_model(fresh, path)
     if loaded.feature_names != model.feature_names:

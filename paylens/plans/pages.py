@@ -38,7 +38,7 @@ def page_postings(pages: DataFrame) -> DataFrame:
 def crawl_pages_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw postings from all pages, saved as the CSV snapshot (replacing the last)."""
     path = f"{work_dir(spark, 'crawl')}/postings"
-    page_postings(listing_pages(spark, data_dir)).write.mode("overwrite").parquet(path)
+    page_postings(listing_pages(spark, data_dir)).write.parquet(path)
     postings = spark.read.parquet(path)
     snapshot = f"{work_dir(spark, 'crawl')}/snapshot"
     wrote = csv_files.write_csv(postings.orderBy("page_id", "pos").select(*ingest.POSTING_COLUMNS), snapshot)
@@ -52,6 +52,6 @@ def pages_to_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = Observation("pages_to_clean_table")
     clean = cleaning.clean_postings(page_postings(listing_pages(spark, data_dir)), id_cols=keys, stored_names=True, observation=obs)
     path = f"{work_dir(spark, 'pages-clean')}/clean"
-    clean.write.mode("overwrite").parquet(path)
+    clean.write.parquet(path)
     cleaning.log_clean_funnel(obs)
     return load_clean_table(spark, path).select(*keys, *cleaning.CLEAN_COLUMNS)

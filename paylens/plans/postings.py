@@ -26,13 +26,13 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_postings(raw_postings(spark, data_dir))
 
 
-def stored_clean_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Clean the saved postings, replace the stored clean table, log the funnel
-    and return the stored rows under working names."""
-    path = path or f"{work_dir(spark, 'clean-table')}/clean"
+def stored_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the saved postings, store the clean table (a new one for each run),
+    log the funnel and return the stored rows under working names."""
+    path = f"{work_dir(spark, 'clean-table')}/clean"
     obs = Observation("clean_postings")
     clean = cleaning.clean_postings(raw_postings(spark, data_dir), stored_names=True, observation=obs)
-    clean.write.mode("overwrite").parquet(path)
+    clean.write.parquet(path)
     cleaning.log_clean_funnel(obs)
     return load_clean_table(spark, path)
 

@@ -17,9 +17,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def store_clean_table(clean: DataFrame, path: str) -> None:
-    """Write the clean table with its stored flag names, replacing any earlier one."""
-    to_stored_names(clean).write.mode("overwrite").parquet(path)
+def store_clean_table(clean: DataFrame, path: str, replace: bool = False) -> None:
+    """Write the clean table with its stored flag names.
+
+    With ``replace`` an earlier table at ``path`` is replaced; otherwise an
+    existing ``path`` is an error, so nothing a caller stored is removed
+    unless asked.
+    """
+    to_stored_names(clean).write.mode("overwrite" if replace else "errorifexists").parquet(path)
 
 
 def load_clean_table(spark: SparkSession, path: str, working_names: bool = True) -> DataFrame:

@@ -21,7 +21,11 @@ def test_write_and_read_back(spark, scratch):
     df = spark.createDataFrame(ODD_ROWS, "title string, salary string, city string, raw_text string")
     path = os.path.join(scratch, "snap")
     assert csv_files.write_csv(df, path)
-    assert csv_files.write_csv(df, path)  # replaces the first write
+    assert csv_files.write_csv(df, path, replace=True)  # replaces the first write
+    import pytest
+
+    with pytest.raises(Exception):
+        csv_files.write_csv(df, path)  # an existing path is kept unless replacing is asked for
     back = csv_files.read_written_csv(spark, path, csv_files.RAW_CSV_COLUMNS).collect()
     want = sorted([tuple(None if v == "" else v for v in r) for r in ODD_ROWS], key=repr)
     assert sorted([tuple(r) for r in back], key=repr) == want

@@ -42,7 +42,7 @@ def test_forest_invariants_and_roundtrip(spark, small_dir, scratch):
     assert imp.min() >= 0 and imp.sum() <= 1 + 1e-9
     path = os.path.join(scratch, "model")
     m.save_model(spark, model, path)
-    m.save_model(spark, model, path)
+    m.save_model(spark, model, path, replace=True)
     loaded = m.load_model(spark, path)
     assert loaded.feature_names == model.feature_names
     a = model.predict(rows).select("row_no", "prediction").collect()

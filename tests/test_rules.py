@@ -1,4 +1,4 @@
-"""Edge cases of the posting rules, on rows built here."""
+"""Edge cases of the posting rules, on rows built here (all values are made up for the test)."""
 
 import pytest
 from pyspark.sql import functions as F
