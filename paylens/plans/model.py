@@ -21,14 +21,26 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.training_set(clean_table(spark, data_dir))
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows with their seeded 80/20 split, written once so that the
-    split and the forest read a fixed table (lineage is cut there)."""
-    path = f"{work_dir(spark, 'training')}/rows"
-    m.exact_split(training_rows(spark, data_dir), "row_no").write.parquet(path)
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint location and read
+    it back, cutting the lineage so later passes read the narrow stored rows."""
+    path = f"{work_dir(spark, name)}/rows"
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def stored_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows, stored once: the split makes several passes over them and
+    none of them should re-parse the raw postings."""
+    return _stored(spark, training_rows(spark, data_dir), "training")
+
+
+def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with their seeded 80/20 split, stored so that the split and
+    the forest read a fixed table."""
+    return _stored(spark, m.exact_split(stored_training_rows(spark, data_dir), "row_no"), "training-split")
+
+
 def trained_model(spark: SparkSession, data_dir: str) -> tuple[m.SalaryModel, DataFrame]:
     """Check the guards, split, and fit the forest; returns the model and the split rows."""
     quality.enforce_training_guards(quality.training_guards(clean_table(spark, data_dir)).first())
@@ -55,7 +67,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeded exact 80/20 split of the training rows."""
-    return m.exact_split(training_rows(spark, data_dir), "row_no").select("row_no", "split")
+    return m.exact_split(stored_training_rows(spark, data_dir), "row_no").select("row_no", "split")
 
 
 def fit_salary_forest(spark: SparkSession, data_dir: str) -> DataFrame:
