@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from paylens import vocab
 from paylens.operators import model as m
 from paylens.operators import quality
 from paylens.plans.postings import clean_table
@@ -29,23 +30,39 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stored_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_training_rows(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
     """Training rows, stored once: the split makes several passes over them and
-    none of them should re-parse the raw postings."""
-    return _stored(spark, training_rows(spark, data_dir), "training")
-
-
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows with their seeded 80/20 split, stored so that the split and
-    the forest read a fixed table."""
-    return _stored(spark, m.exact_split(stored_training_rows(spark, data_dir), "row_no"), "training-split")
+    none of them should re-parse the raw postings.  With ``observation``, the
+    clean and training row counts of the training guards are collected during
+    the same write."""
+    clean = clean_table(spark, data_dir)
+    if observation is not None:
+        training = (F.col("degree_value") > 0) & (F.col(m.LABEL) < vocab.BAND_HIGH)
+        clean = clean.observe(
+            observation,
+            F.count(F.lit(1)).alias("n_clean"),
+            F.count_if(training).alias("n_training"),
+            F.count_if(training & (F.col("degree_value") == 0)).alias("n_degree0"),
+        )
+    return _stored(spark, m.training_set(clean), "training")
 
 
 def trained_model(spark: SparkSession, data_dir: str) -> tuple[m.SalaryModel, DataFrame]:
-    """Check the guards, split, and fit the forest; returns the model and the split rows."""
-    quality.enforce_training_guards(quality.training_guards(clean_table(spark, data_dir)).first())
-    rows = split_rows(spark, data_dir)
-    return m.fit_salary_model(rows), rows
+    """Store the training rows (checking the guards on the way), split them, and
+    fit the forest; returns the model and the split rows."""
+    obs = Observation("training_guards")
+    rows = stored_training_rows(spark, data_dir, observation=obs)
+    counts = obs.get
+    quality.enforce_training_guards(
+        {
+            "n_clean": counts["n_clean"],
+            "n_training": counts["n_training"],
+            "ok": min(counts["n_clean"], counts["n_training"]) >= vocab.MIN_TRAINING_ROWS,
+            "degree0_features": counts["n_degree0"] > 0,
+        }
+    )
+    split = _stored(spark, m.exact_split(rows, "row_no"), "training-split")
+    return m.fit_salary_model(split), split
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
