@@ -4,7 +4,6 @@ import csv
 import io
 import os
 
-from pyspark.sql import functions as F
 
 from paylens.plans import files
 from paylens.sources import csv_files
