@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Lets Spark decode GBK snapshot files itself instead of through Python.
+    "spark.sql.legacy.javaCharsets": "true",
     # Keyed stream state (one flag per distinct text) grows with the data; RocksDB
     # keeps it on local disk instead of executor memory.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

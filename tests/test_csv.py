@@ -114,3 +114,18 @@ def test_missing_path_is_an_error(spark, scratch):
 
     with pytest.raises(Exception):
         csv_files.read_postings_csv(spark, os.path.join(scratch, "absent")).collect()
+
+
+def test_gbk_decoding_paths_agree(spark):
+    # made-up GBK bytes, decoded by Spark's charset support and by the Arrow fallback
+    text = "标题,薪资\n数据分析师,15-25K\n"
+    files_df = spark.createDataFrame([(1, bytearray(text.encode("gbk")))], "file_id long, content binary")
+    before = spark.conf.get("spark.sql.legacy.javaCharsets", "false")
+    try:
+        spark.conf.set("spark.sql.legacy.javaCharsets", "false")
+        fallback = csv_files.decode_files(spark, files_df).select("encoding", "text").collect()
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+        native = csv_files.decode_files(spark, files_df).select("encoding", "text").collect()
+    finally:
+        spark.conf.set("spark.sql.legacy.javaCharsets", before)
+    assert fallback == native == [("gbk", text)]
