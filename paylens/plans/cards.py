@@ -73,6 +73,8 @@ def collect_until_target(spark: SparkSession, data_dir: str, n: int = 300, out_d
     """
     out_dir = out_dir or work_dir(spark, "collect")
     table, snapshot = f"{out_dir}/collected", f"{out_dir}/snapshot"
+    if _exists(spark, table):
+        raise ValueError(f"{table} already holds a collection; give a new folder")
     cards = job_cards(spark, data_dir).select("seq", "batch_no", "card_text", "salary_text")
     have, batch, stop_batch, saved = 0, None, None, False
     while have < n:
@@ -101,6 +103,12 @@ def collect_until_target(spark: SparkSession, data_dir: str, n: int = 300, out_d
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def cards_to_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured cards ingested, deduplicated and cleaned into the clean table."""
     postings = ingest_cards_batch(spark, data_dir)

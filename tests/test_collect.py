@@ -34,3 +34,12 @@ def test_exact_split_matches_sorted_hashes(spark):
     hashed = df.select("row_no", F.xxhash64(F.lit(42), F.col("row_no")).alias("h")).collect()
     want = {r["row_no"] for r in sorted(hashed, key=lambda r: (r["h"], r["row_no"]))[: math.ceil(0.2 * 997)]}
     assert got == want
+
+
+def test_collect_refuses_a_used_folder(spark, small_dir, scratch):
+    import pytest
+
+    out = os.path.join(scratch, "used")
+    card_jobs.collect_until_target(spark, small_dir, n=3, out_dir=out)
+    with pytest.raises(ValueError):
+        card_jobs.collect_until_target(spark, small_dir, n=3, out_dir=out)
