@@ -268,3 +268,18 @@ def city_degree_salary(labelled: DataFrame, min_count: int = 2) -> DataFrame:
         .where(F.col("n") >= min_count)
         .orderBy("city_clean", "degree_label")
     )
+
+
+def monthly_salary_trend(clean: DataFrame, time_col: str = "captured_at") -> DataFrame:
+    """Pay over time: postings, mean and median monthly pay per calendar month
+    of ``time_col`` in the session time zone, oldest month first."""
+    month = F.date_trunc("month", F.col(time_col)).alias("month")
+    return (
+        clean.groupBy(month)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("avg_salary").alias("mean_salary"),
+            F.median("avg_salary").alias("median_salary"),
+        )
+        .orderBy("month")
+    )

@@ -118,3 +118,12 @@ def cards_to_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_pay_from_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """City pay ranking end to end from captured cards."""
     return reports.city_salary_ranking(cards_to_clean_table(spark, data_dir))
+
+
+def monthly_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay over time from captured cards: each posting dated by its first
+    readable card's capture time, then postings and pay per month."""
+    cards = job_cards(spark, data_dir).select("seq", "captured_at", "card_text", "salary_text")
+    postings = ingest.ingest_cards(cards, keep=("captured_at",))
+    clean = cleaning.clean_postings(postings, id_cols=("seq", "captured_at"))
+    return reports.monthly_salary_trend(clean)

@@ -43,3 +43,24 @@ def test_collect_refuses_a_used_folder(spark, small_dir, scratch):
     card_jobs.collect_until_target(spark, small_dir, n=3, out_dir=out)
     with pytest.raises(ValueError):
         card_jobs.collect_until_target(spark, small_dir, n=3, out_dir=out)
+
+
+def test_monthly_trend_matches_clean_rows(spark, small_dir):
+    import statistics
+
+    from paylens.operators import cleaning
+
+    cards = spark.read.parquet(f"{small_dir}/job_cards.parquet")
+    postings = ingest.ingest_cards(cards.select("seq", "captured_at", "card_text", "salary_text"), keep=("captured_at",))
+    rows = cleaning.clean_postings(postings, id_cols=("seq", "captured_at")).select(
+        F.date_trunc("month", "captured_at").alias("m"), "avg_salary"
+    ).collect()
+    by_month = {}
+    for r in rows:
+        by_month.setdefault(r["m"], []).append(r["avg_salary"])
+    got = {r["month"]: r for r in card_jobs.monthly_salary_trend(spark, small_dir).collect()}
+    assert set(got) == set(by_month)
+    for month, vals in by_month.items():
+        assert got[month]["n"] == len(vals)
+        assert math.isclose(got[month]["mean_salary"], sum(vals) / len(vals), rel_tol=1e-9)
+        assert math.isclose(got[month]["median_salary"], statistics.median(vals), rel_tol=1e-9)
