@@ -4,9 +4,12 @@ work folder that jobs write their stored tables, snapshots and checkpoints to.""
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on; a cluster sets the same keys in its defaults.
@@ -85,3 +88,9 @@ def spread(df):
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value, so Python workers can run them
+    without the package being installed on the executors."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

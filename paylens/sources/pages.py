@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from paylens.session import spread
+from paylens.session import ship_by_value, spread
 
 CARD_CLASS = "job-card-wrapper"
 SALARY_CLASS = "salary"
@@ -24,6 +24,9 @@ VOID_TAGS = frozenset(
 )
 HIDDEN_TAGS = frozenset(("script", "style"))
 
+# The parser runs in Python workers; send this module's code with the tasks.
+ship_by_value(__name__)
+
 
 class _Node:
     __slots__ = ("tag", "classes", "children", "hidden")
