@@ -2,7 +2,7 @@
 
 A line that many different documents of one host carry is boilerplate: a licence
 note, a menu, a disclaimer. Such lines are removed, and a document that loses most
-of its letters with them is rejected, as are short and repetitive ones.
+of its text with them is rejected, as are short and repetitive ones.
 """
 
 from __future__ import annotations
@@ -10,26 +10,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.text import SPACES, cut_lineage
+from paylens.llm.text import cut_lineage
+
+SPACE_CHARACTERS = " \t\n\v\f\r"
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A line is boilerplate when this many different documents of its host carry it.
 MAX_LINE_DOCUMENTS = 20
-#: A document is depleted when boilerplate makes up more than this share of its letters.
+#: A document is depleted when boilerplate makes up more than this share of its characters.
 MAX_REMOVED_SHARE = 0.5
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line in lower case, digits as zeros, white space left out."""
-    return F.xxhash64(F.lower(F.regexp_replace(F.regexp_replace(line, SPACES, ""), "[0-9]+", "0")))
+    """Hash of a line in lower case, without white space at its ends."""
+    return F.xxhash64(F.lower(F.trim(line, F.lit(SPACE_CHARACTERS))))
+
 
+def split_words(text: Column) -> Column:
+    """The words of a text. Splitting at one plain character is far faster than at a pattern."""
+    for c in SPACE_CHARACTERS[1:]:
+        text = F.replace(text, F.lit(c), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
-def repeated_words(windows: Column, ordered: Column) -> Column:
+
+def repeated_words(ordered: Column) -> Column:
     """Words covered by three-word windows that occur at least twice.
 
-    ``windows`` are the window hashes of a text; ``ordered`` the same with their
-    positions, sorted by hash, so that equal windows are neighbours.
+    ``ordered`` has hash and position of each window, sorted, so that equal
+    windows are neighbours.
     """
     again = F.filter(ordered, lambda w, i: (w["h"] == F.get(ordered, i - 1)["h"]) | (w["h"] == F.get(ordered, i + 1)["h"]))
     places = F.sort_array(F.transform(again, lambda w: w["i"]))
@@ -39,27 +48,36 @@ def repeated_words(windows: Column, ordered: Column) -> Column:
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Measures of each text, its lines as (key, letters), and ``opening``, the
+    """Measures of each text, its lines as (key, chars), and ``opening``, the
     smallest window hash, which near copies of a text mostly share."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", F.coalesce(F.col("source"), F.lit("")).alias("host"), F.xxhash64("doc_id", "source", "text").alias("row_key"), text.alias("text"))
-    rows = rows.withColumns({"words": F.array_remove(F.split("text", SPACES), ""), "lines": F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))})
-    pairs = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
-    rows = rows.withColumn("windows", F.transform(pairs, lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))))
-    ordered = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    rows = rows.withColumn("ordered", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), ordered).otherwise(F.slice(ordered, 1, 0)))
-    return rows.select(
+    # Each step passes on only what later steps need: rows are copied between them.
+    texts = docs.select(
         "doc_id",
-        "host",
-        "row_key",
+        F.coalesce(F.col("source"), F.lit("")).alias("host"),
+        F.xxhash64("doc_id", "source", "text").alias("row_key"),
+        F.length(text).alias("n_chars"),
+        F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        split_words(text).alias("words"),
+        F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+    )
+    firsts = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
+    hashed = texts.select(
+        *("doc_id", "host", "row_key", "n_chars", "n_symbols"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("windows"), F.col("ordered")).alias("n_repeat_words"),
-        F.coalesce(F.array_min("windows"), F.xxhash64("text")).alias("opening"),
-        F.transform("lines", lambda x: F.struct(line_key(x).alias("line"), F.length(F.regexp_replace(x, SPACES, "")).alias("letters"))).alias("lines"),
+        F.transform("lines", lambda x: F.struct(line_key(x).alias("line"), F.length(x).alias("chars"))).alias("lines"),
+        F.transform(firsts, lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))).alias("windows"),
+    )
+    ordered = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    some = F.size(F.array_distinct("windows")) < F.size("windows")
+    found = hashed.select(
+        *(c for c in hashed.columns if c != "windows"),
+        F.coalesce(F.array_min("windows"), F.col("row_key")).alias("opening"),
+        F.when(some, ordered).otherwise(F.array().cast("array<struct<h:bigint,i:int>>")).alias("ordered"),
     )
+    return found.withColumn("n_repeat_words", repeated_words(F.col("ordered"))).drop("ordered")
 
 
 def boilerplate_lines(measured: DataFrame, limit: int = MAX_LINE_DOCUMENTS) -> DataFrame:
@@ -89,14 +107,14 @@ def quality_verdicts(docs: DataFrame, limit: int = MAX_LINE_DOCUMENTS) -> DataFr
     found = lines.join(boilerplate_lines(measured, limit), ["host", "line"]).groupBy("row_key").agg(F.collect_set("line").alias("boilerplate"))
     rows = measured.join(found, "row_key", "left")
 
-    def letters(lines: Column) -> Column:
-        return F.aggregate(lines, F.lit(0), lambda n, x: n + x["letters"])
+    def chars(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0), lambda n, x: n + x["chars"])
 
-    removed = F.coalesce(letters(F.filter("lines", lambda x: F.array_contains("boilerplate", x["line"]))), F.lit(0))
+    removed = F.coalesce(chars(F.filter("lines", lambda x: F.array_contains("boilerplate", x["line"]))), F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = rows.withColumns({"base_failed": failed, "removed_chars": removed.cast("long")})
-    depleted = F.col("removed_chars") > MAX_REMOVED_SHARE * F.col("word_chars")
-    return rows.withColumn("kept", ~F.col("base_failed") & ~depleted).drop("lines", "opening", "host")
+    depleted = F.col("removed_chars") > MAX_REMOVED_SHARE * F.col("n_chars")
+    return rows.withColumn("kept", ~F.col("base_failed") & ~depleted).drop("lines", "opening", "host", "n_chars")
 
 
 def clean_documents(docs: DataFrame, limit: int = MAX_LINE_DOCUMENTS) -> DataFrame:
