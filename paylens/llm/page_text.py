@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from difflib import SequenceMatcher
 from html.parser import HTMLParser
 
@@ -112,14 +112,19 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
 
 
 def page_pattern(blocks: list[tuple[str, str]]) -> list[list]:
-    """A page's blocks as items [path, repeated, optional, text]; runs of one path are one item."""
-    items: list[list] = []
-    for path, text in blocks:
-        if items and items[-1][0] == path:
-            items[-1][1], items[-1][3] = True, None
+    """A page's blocks as items [path, repeated, optional, text]."""
+    return folded([path, False, False, text if len(text) < 500 else None] for path, text in blocks)
+
+
+def folded(items: Iterable[list]) -> list[list]:
+    """``items`` with runs of one path as their first item and one repeated group for the rest."""
+    out: list[list] = []
+    for item in items:
+        if len(out) > 1 and out[-1][0] == out[-2][0] == item[0]:
+            out[-1] = [item[0], True, out[-1][2] and item[2], None]
         else:
-            items.append([path, False, False, text if len(text) < 500 else None])
-    return items
+            out.append(item)
+    return out
 
 
 def aligned(a: list[list], b: list[list]) -> Iterator[tuple[list | None, list | None]]:
@@ -144,14 +149,7 @@ def merge_patterns(a: list[list], b: list[list]) -> list[list]:
         else:
             path, repeated, _, text = x or y
             merged.append([path, repeated, True, text])
-    folded: list[list] = []
-    for item in merged:
-        # Neighbours of one path, left by different pages, are one repeated group.
-        if folded and folded[-1][0] == item[0]:
-            folded[-1] = [item[0], True, folded[-1][2] and item[2], None]
-        else:
-            folded.append(item)
-    return folded
+    return folded(merged)
 
 
 def main_text(blocks: list[tuple[str, str]], wrapper: list[list], pages: int) -> str:

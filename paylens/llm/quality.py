@@ -49,7 +49,7 @@ def repeated_words(ordered: Column) -> Column:
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """Measures of each text, its lines as (key, chars), and ``opening``, the
-    smallest window hash, which near copies of a text mostly share."""
+    smallest window hash of the longest line, which near copies mostly share."""
     text = F.coalesce(F.col("text"), F.lit(""))
     # Each step passes on only what later steps need: rows are copied between them.
     texts = docs.select(
@@ -60,21 +60,26 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         split_words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+        split_words(F.array_max(F.transform(F.split(text, "\n"), lambda x: F.struct(F.length(x).alias("n"), x.alias("x"))))["x"]).alias("longest"),
     )
-    firsts = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
+
+    def windows(words: str) -> Column:
+        firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+        return F.transform(firsts, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+
     hashed = texts.select(
         *("doc_id", "host", "row_key", "n_chars", "n_symbols"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("lines", lambda x: F.struct(line_key(x).alias("line"), F.length(x).alias("chars"))).alias("lines"),
-        F.transform(firsts, lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))).alias("windows"),
+        windows("words").alias("windows"),
+        F.coalesce(F.array_min(windows("longest")), F.col("row_key")).alias("opening"),
     )
     ordered = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     some = F.size(F.array_distinct("windows")) < F.size("windows")
     found = hashed.select(
         *(c for c in hashed.columns if c != "windows"),
-        F.coalesce(F.array_min("windows"), F.col("row_key")).alias("opening"),
         F.when(some, ordered).otherwise(F.array().cast("array<struct<h:bigint,i:int>>")).alias("ordered"),
     )
     return found.withColumn("n_repeat_words", repeated_words(F.col("ordered"))).drop("ordered")
