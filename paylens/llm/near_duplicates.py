@@ -7,17 +7,19 @@ similarity 0.75 or more share at least eight such keys but for a chance of
 2e-15 (always, when the sets are short), so each set may ignore its seven most
 common keys: licence lines and shared passages then bring nobody together.
 Inside a tile, sets are sorted by size and compared only within the band that
-the threshold allows; parity bitmaps of 1,024 bits bound the overlap from above,
+the threshold allows; parity bitmaps of 2,048 bits bound the overlap from above,
 and only pairs that pass get the exact intersection of their sorted arrays.
 
-Equal sets are one node from the start. A first round links each node with the
-smallest node it shares most keys with, which joins large groups of copies in
-linear time; the tiles then compare only nodes of different groups.
+Equal sets are one node from the start, and pairs already connected need no look.
+So a first round links each node with the smallest node it shares most keys with,
+a second one with its closest node of another group in the tiles of its common
+keys, and only the last asks for every pair of different groups that is left.
+Large groups of copies are thus joined by a few pairs for each copy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +32,16 @@ from paylens.session import ship_by_value
 ship_by_value(__name__)
 
 SHINGLE_WORDS = 5
+#: Highest share of both sets' elements that only one has at similarity 0.75, with room for rounding.
+MOST_APART = 1 / 7 + 1e-9
 KEYED_HASHES = 96
 COMMON_KEYS = 7
-BITMAP_WORDS = 16
+BITMAP_WORDS = 32
 #: Most rows that one side of a tile holds; a larger tile becomes several.
 TILE_ROWS = 512
+#: Rounds that look for the closest node only, and the keys of each node that they use.
+CLOSEST_ROUNDS = 1
+CLOSEST_KEYS = 8
 #: Most ids that are broadcast to pick documents (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -109,10 +116,10 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _close(n: np.ndarray, m: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Pairs that may reach the threshold, by their sizes and bitmaps: similarity
-    0.75 leaves at most a seventh of both sizes as elements of one set only."""
-    return (4 * np.minimum(n, m) >= 3 * np.maximum(n, m)) & (7 * np.bitwise_count(x ^ y).sum(1, dtype=np.int64) <= n + m)
+def _apart(n: np.ndarray, m: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Least share of both sets' elements that only one of them has, by sizes and
+    bitmaps; similarity 0.75 leaves a seventh at most."""
+    return np.maximum(np.bitwise_count(x ^ y).sum(1, dtype=np.int64), np.abs(n - m)) / (n + m)
 
 
 def _bitmap_array(column: pa.Array) -> np.ndarray:
@@ -122,48 +129,58 @@ def _bitmap_array(column: pa.Array) -> np.ndarray:
 def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n, m = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-        keep = _close(n, m, _bitmap_array(batch.column("bitmap_a")), _bitmap_array(batch.column("bitmap_b")))
+        keep = _apart(n, m, _bitmap_array(batch.column("bitmap_a")), _bitmap_array(batch.column("bitmap_b"))) <= MOST_APART
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Close pairs of different groups in each tile; rows arrive sorted by tile and
-    size, and a tile that goes on in the next batch is held back until it is whole."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        if held is not None:
-            table = pa.concat_tables([held, table])
-        tile = table.column("tile").to_numpy()
-        whole = int(np.searchsorted(tile, tile[-1])) if len(tile) else 0
-        held = table.slice(whole)
-        if whole:
-            yield from _compare(table.slice(0, whole))
-    if held is not None and held.num_rows:
-        yield from _compare(held)
-
-
-def _compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    tile, node, n, group, side = (rows.column(c).to_numpy() for c in ("tile", "node", "n_shingles", "grp", "side"))
+def _compare_tiles(closest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of different groups in each tile that may reach the threshold: all of
+    them, or for each row its closest. Rows arrive sorted by tile and size; a tile
+    that goes on in the next batch is held back until it is whole."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if held is not None:
+                table = pa.concat_tables([held, table])
+            tile = table.column("tile").to_numpy()
+            whole = int(np.searchsorted(tile, tile[-1])) if len(tile) else 0
+            held = table.slice(whole)
+            if whole:
+                yield _compare(table.slice(0, whole), closest)
+        if held is not None and held.num_rows:
+            yield _compare(held, closest)
+
+    return run
+
+
+def _compare(rows: pa.Table, closest: bool) -> pa.RecordBatch:
+    tile, node, n, group, side, within = (rows.column(c).to_numpy() for c in ("tile", "node", "n_shingles", "grp", "side", "one_side"))
     bits = _bitmap_array(rows.column("bitmap").combine_chunks())
     ends = np.append(np.flatnonzero(tile[1:] != tile[:-1]) + 1, len(tile))
-    left = ends[np.searchsorted(ends, np.arange(len(tile)), side="right")]
-    within = rows.column("one_side").to_numpy()
+    end = ends[np.searchsorted(ends, np.arange(len(tile)), side="right")]
+    partner, distance = np.zeros(len(tile), np.int64), np.full(len(tile), np.inf)
     i, step, found = np.arange(len(tile)), 1, []
     while len(i):
-        i = i[i + step < left[i]]
+        i = i[i + step < end[i]]
         i = i[3 * n[i + step] <= 4 * n[i]]  # sorted by size: later rows are larger still
-        j = i + step
-        pick = (group[i] != group[j]) & (within[i] | (side[i] != side[j]))
-        a, b = i[pick], j[pick]
-        for at in range(0, len(a), 100_000):
-            p, q = a[at : at + 100_000], b[at : at + 100_000]
-            ok = _close(n[p], n[q], bits[p], bits[q])
-            found.append(np.stack((np.minimum(node[p[ok]], node[q[ok]]), np.maximum(node[p[ok]], node[q[ok]]))))
+        a = i[(group[i] != group[i + step]) & (within[i] | (side[i] != side[i + step]))]
+        apart = np.concatenate([_apart(n[p], n[p + step], bits[p], bits[p + step]) for p in np.array_split(a, len(a) // 50_000 + 1)])
+        a, apart = a[apart <= MOST_APART], apart[apart <= MOST_APART]
+        if closest:
+            for own, other in ((a, a + step), (a + step, a)):
+                nearer = apart < distance[own]
+                partner[own[nearer]], distance[own[nearer]] = other[nearer], apart[nearer]
+        else:
+            found.append(np.stack((a, a + step)))
         step += 1
-    if found:
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+    if closest:
+        own = np.flatnonzero(np.isfinite(distance))
+        found = [np.stack((own, partner[own]))]
+    pairs = node[np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)]
+    pairs = np.unique(np.sort(pairs, axis=0), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -209,6 +226,20 @@ def _exact_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFra
     return cut_lineage(both.select("a", "b", "left", "right").mapInArrow(_exact, "a long, b long"))
 
 
+def _tile_pairs(shared: DataFrame, groups: DataFrame, sized: DataFrame, closest: bool) -> DataFrame:
+    """Pairs (a, b) of nodes that share a key, are in different groups and may reach the threshold."""
+    key = Window.partitionBy("key")
+    mixed = shared.join(groups, "node", "left").withColumn("grp", F.coalesce("grp", "node"))
+    mixed = mixed.withColumns({"low": F.min("grp").over(key), "high": F.max("grp").over(key)}).where("low < high")
+    side = F.floor((F.row_number().over(key.orderBy("n_shingles", "node")) - 1) / TILE_ROWS)
+    mixed = mixed.withColumns({"side": side, "sides": F.ceil(F.count("*").over(key) / TILE_ROWS)})
+    other = F.explode(F.sequence(F.lit(0), F.col("sides").cast("int") - 1))
+    tiles = mixed.join(sized.drop("n_shingles"), "node").select("*", other.alias("other"))
+    tile = F.xxhash64("key", F.least("side", "other"), F.greatest("side", "other")).alias("tile")
+    tiles = tiles.select(tile, "node", "n_shingles", "grp", "side", (F.col("side") == F.col("other")).alias("one_side"), "bitmap")
+    return tiles.repartition("tile").sortWithinPartitions("tile", "n_shingles").mapInArrow(_compare_tiles(closest), "a long, b long").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -226,7 +257,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rarest = Window.partitionBy("node").orderBy(F.desc("n_key"), "key")
     ignored = F.least(F.lit(COMMON_KEYS), F.greatest(F.lit(0), F.floor(F.col("n_shingles") / 2) - 2))
     shared = nodes.select("node", "n_shingles", F.explode("keys").alias("key")).withColumn("n_key", F.count("*").over(key)).where("n_key > 1")
-    shared = cut_lineage(shared.withColumn("place", F.row_number().over(rarest)).where(F.col("place") > ignored).select("key", "node", "n_shingles"))
+    shared = cut_lineage(shared.withColumn("place", F.row_number().over(rarest)).where(F.col("place") > ignored).select("key", "node", "n_shingles", (F.col("place") - ignored).alias("place")))
 
     first = shared.withColumn("first", F.min("node").over(key)).where("first < node").groupBy("node", "first").count()
     first = first.groupBy("node").agg(F.max_by("first", F.struct("count", "first")).alias("a")).select("a", F.col("node").alias("b"))
@@ -235,15 +266,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     close = first.join(a, "a").join(b, "b").mapInArrow(_close_pairs, "a long, b long")
     links = _exact_links(docs, nodes, close)
 
-    groups = connected_components(links)
-    mixed = shared.join(groups, "node", "left").withColumn("grp", F.coalesce("grp", "node"))
-    mixed = mixed.withColumns({"low": F.min("grp").over(key), "high": F.max("grp").over(key)}).where("low < high")
-    mixed = mixed.withColumns({"side": F.floor((F.row_number().over(key.orderBy("n_shingles", "node")) - 1) / TILE_ROWS), "sides": F.ceil(F.count("*").over(key) / TILE_ROWS)})
-    other = F.explode(F.sequence(F.lit(0), F.col("sides").cast("int") - 1))
-    tiles = mixed.join(sized.drop("n_shingles"), "node").select("*", other.alias("other"))
-    tiles = tiles.select(F.xxhash64("key", F.least("side", "other"), F.greatest("side", "other")).alias("tile"), "node", "n_shingles", "grp", "side", (F.col("side") == F.col("other")).alias("one_side"), "bitmap")
-    rest = tiles.repartition("tile").sortWithinPartitions("tile", "n_shingles").mapInArrow(_compare_tiles, "a long, b long").distinct()
-    links = links.union(_exact_links(docs, nodes, rest))
+    for left in range(CLOSEST_ROUNDS, -1, -1):
+        rows = shared.where(F.col("place") <= CLOSEST_KEYS) if left else shared
+        links = cut_lineage(links.union(_exact_links(docs, nodes, _tile_pairs(rows, connected_components(links), sized, left > 0))))
 
     members = known.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(connected_components(links), "node", "left")
     members = members.withColumn("grp", F.coalesce("grp", "node"))
