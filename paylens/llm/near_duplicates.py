@@ -183,11 +183,12 @@ def _compare(rows: pa.Table, closest: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, rounds: int | None = None) -> DataFrame:
     """(node, grp) for every node of ``links`` (a, b), ``grp`` being the smallest
     node reachable. Alternates between moving larger and smaller neighbours to the
     smallest one known, until no link changes; the number of rounds grows with the
-    logarithm of the longest chain."""
+    logarithm of the longest chain. After a given number of ``rounds``, ``grp`` is
+    some node that is reachable, and one component may still have several."""
 
     def both(e):
         return e.select("a", "b").union(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -196,12 +197,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = e.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         return e.join(low, "a")
 
-    edges, before = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()), None
+    edges, before, done = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b"), None, 0
     while True:
         large = to_smallest(both(edges)).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        small = to_smallest(large.distinct())
+        small = to_smallest(large.where("a <> b"))
         small = small.select(F.col("b").alias("a"), F.col("low").alias("b")).union(small.select("a", F.col("low").alias("b")))
-        edges = cut_lineage(small.where("a <> b").distinct())
+        edges, done = cut_lineage(small.where("a <> b").distinct()), done + 1
+        if done == rounds:
+            return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("grp"))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == before:
             break
@@ -268,7 +271,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     for left in range(CLOSEST_ROUNDS, -1, -1):
         rows = shared.where(F.col("place") <= CLOSEST_KEYS) if left else shared
-        links = cut_lineage(links.union(_exact_links(docs, nodes, _tile_pairs(rows, connected_components(links), sized, left > 0))))
+        links = cut_lineage(links.union(_exact_links(docs, nodes, _tile_pairs(rows, connected_components(links, rounds=2), sized, left > 0))))
 
     members = known.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(connected_components(links), "node", "left")
     members = members.withColumn("grp", F.coalesce("grp", "node"))
