@@ -78,7 +78,7 @@ def normalize_salary_text(raw: Column) -> Column:
 
 def salary_stages(salary: Column) -> list[dict]:
     """Salary parsing as successive named steps ending in ``min_salary``,
-    ``max_salary`` and ``avg_salary``."""
+    ``max_salary`` and ``avg_salary``. Bounds are in yuan throughout, so they stay exact."""
     pair = rf"([0-9]+){WHITESPACE_CLASS}*-{WHITESPACE_CLASS}*([0-9]+)"
     return [
         {"_ps": lambda e: fold_digits(salary)},
@@ -88,24 +88,24 @@ def salary_stages(salary: Column) -> list[dict]:
             "_pn": lambda e: digit_value(F.regexp_extract(e["_ps"], r"[0-9]+", 0)),
         },
         {
-            "_plo": lambda e: F.when(e["_pa"].isNotNull(), F.when(e["_pa"] > 1000, e["_pa"] / 1000).otherwise(e["_pa"]))
-            .when(e["_pn"] <= 200, e["_pn"])
-            .when(e["_pn"] <= 9999, F.floor(e["_pn"] / 100).cast("double")),
-            "_phi": lambda e: F.when(e["_pa"].isNotNull(), F.when(e["_pa"] > 1000, e["_pb"] / 1000).otherwise(e["_pb"]))
-            .when(e["_pn"] <= 200, e["_pn"])
-            .when(e["_pn"] <= 9999, e["_pn"] % 100),
+            "_plo": lambda e: F.when(e["_pa"].isNotNull(), F.when(e["_pa"] > 1000, e["_pa"]).otherwise(e["_pa"] * 1000))
+            .when(e["_pn"] <= 200, e["_pn"] * 1000)
+            .when(e["_pn"] <= 9999, F.floor(e["_pn"] / 100).cast("double") * 1000),
+            "_phi": lambda e: F.when(e["_pa"].isNotNull(), F.when(e["_pa"] > 1000, e["_pb"]).otherwise(e["_pb"] * 1000))
+            .when(e["_pn"] <= 200, e["_pn"] * 1000)
+            .when(e["_pn"] <= 9999, e["_pn"] % 100 * 1000),
         },
         {
-            "_pok": lambda e: e["_plo"].isNotNull() & e["_phi"].isNotNull() & (e["_plo"] <= 200) & (e["_phi"] <= 200),
+            "_pok": lambda e: e["_plo"].isNotNull() & e["_phi"].isNotNull() & (e["_plo"] <= 200_000) & (e["_phi"] <= 200_000),
         },
         {
             "_plow": lambda e: F.when(e["_pok"], F.least(e["_plo"], e["_phi"])),
             "_phigh": lambda e: F.when(e["_pok"], F.greatest(e["_plo"], e["_phi"])),
         },
         {
-            "min_salary": lambda e: e["_plow"] * 1000,
-            "max_salary": lambda e: e["_phigh"] * 1000,
-            "avg_salary": lambda e: (e["_plow"] + e["_phigh"]) * 500,
+            "min_salary": lambda e: e["_plow"],
+            "max_salary": lambda e: e["_phigh"],
+            "avg_salary": lambda e: (e["_plow"] + e["_phigh"]) / 2,
         },
     ]
 

@@ -44,14 +44,14 @@ _PARSE = f"""
                   {_num(f"regexp_extract(_s, {_q(SALARY_PAIR)}, 2)")} AS _b,
                   {_num("regexp_extract(_s, '[0-9]+', 0)")} AS _n FROM s),
   b AS (SELECT *,
-          CASE WHEN _a IS NOT NULL THEN CASE WHEN _a > 1000 THEN _a / 1000 ELSE _a END
-               WHEN _n <= 200 THEN _n WHEN _n <= 9999 THEN floor(_n / 100) END AS _lo,
-          CASE WHEN _a IS NOT NULL THEN CASE WHEN _a > 1000 THEN _b / 1000 ELSE _b END
-               WHEN _n <= 200 THEN _n WHEN _n <= 9999 THEN _n - 100 * floor(_n / 100) END AS _hi
+          CASE WHEN _a IS NOT NULL THEN CASE WHEN _a > 1000 THEN _a ELSE _a * 1000 END
+               WHEN _n <= 200 THEN _n * 1000 WHEN _n <= 9999 THEN floor(_n / 100) * 1000 END AS _lo,
+          CASE WHEN _a IS NOT NULL THEN CASE WHEN _a > 1000 THEN _b ELSE _b * 1000 END
+               WHEN _n <= 200 THEN _n * 1000 WHEN _n <= 9999 THEN (_n - 100 * floor(_n / 100)) * 1000 END AS _hi
         FROM p),
-  m AS (SELECT *, CASE WHEN _lo <= 200 AND _hi <= 200 THEN least(_lo, _hi) END AS _low,
-                  CASE WHEN _lo <= 200 AND _hi <= 200 THEN greatest(_lo, _hi) END AS _high FROM b),
-  parsed AS (SELECT *, _low * 1000 AS min_salary, _high * 1000 AS max_salary, (_low + _high) * 500 AS avg_salary FROM m)
+  m AS (SELECT *, CASE WHEN _lo <= 200000 AND _hi <= 200000 THEN least(_lo, _hi) END AS _low,
+                  CASE WHEN _lo <= 200000 AND _hi <= 200000 THEN greatest(_lo, _hi) END AS _high FROM b),
+  parsed AS (SELECT *, _low AS min_salary, _high AS max_salary, (_low + _high) / 2 AS avg_salary FROM m)
 """
 
 

@@ -147,3 +147,10 @@ def test_parsers_never_throw(spark, value):
         fx.extract_city(F.col("s")),
         fx.parse_experience(F.col("s")),
     ).collect()
+
+
+def test_yuan_ranges_stay_exact(spark):
+    from paylens.functions.salary import parse_salary
+
+    df = spark.createDataFrame([("1005-2995",), ("2100-4100",)], "s string").select(parse_salary(F.col("s")).alias("p"))
+    assert [tuple(r.p) for r in df.collect()] == [(1005.0, 2995.0, 2000.0), (2100.0, 4100.0, 3100.0)]
