@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from paylens.session import ship_by_value, spread
+from paylens.session import ship_by_value
 
 CARD_CLASS = "job-card-wrapper"
 SALARY_CLASS = "salary"
@@ -45,6 +45,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = _Node("#document", [], False)
         self.stack = [self.root]
+        self.after_comment = False
 
     def _open(self, tag, attrs, push):
         classes = []
@@ -69,31 +70,41 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def handle_comment(self, data):
+        self.after_comment = True
+
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # The parser hands over text in pieces, for instance around a lone "<".
+        siblings = self.stack[-1].children
+        if siblings and isinstance(siblings[-1], str) and not self.after_comment:
+            siblings[-1] += data
+        else:
+            siblings.append(data)
+        self.after_comment = False
 
 
-def _texts(node: _Node, out: list[str]) -> list[str]:
-    if node.hidden:
-        return out
-    for c in node.children:
-        if isinstance(c, str):
-            out.append(c)
-        else:
-            _texts(c, out)
-    return out
+def _descendants(node: _Node):
+    """Elements and texts below ``node`` in document order. A loop, since pages
+    with unclosed elements nest thousands deep."""
+    waiting = node.children[::-1]
+    while waiting:
+        child = waiting.pop()
+        yield child
+        if not isinstance(child, str) and not (child.hidden and child.tag in HIDDEN_TAGS):
+            waiting += child.children[::-1]
+
+
+def _texts(node: _Node) -> list[str]:
+    return [] if node.hidden else [c for c in _descendants(node) if isinstance(c, str)]
 
 
 def _elements(node: _Node):
-    for c in node.children:
-        if not isinstance(c, str):
-            yield c
-            yield from _elements(c)
+    return (c for c in _descendants(node) if not isinstance(c, str))
 
 
 def card_text(node: _Node) -> str:
     """Visible text nodes in document order, each stripped, blanks skipped, one per line."""
-    return "\n".join(t for t in (s.strip() for s in _texts(node, [])) if t)
+    return "\n".join(t for t in (s.strip() for s in _texts(node)) if t)
 
 
 def salary_text(card: _Node) -> str | None:
@@ -102,13 +113,13 @@ def salary_text(card: _Node) -> str | None:
     spans = []
     for el in _elements(card):
         if SALARY_CLASS in el.classes:
-            return "".join(_texts(el, []))
+            return "".join(_texts(el))
         if el.tag == "span":
             spans.append(el)
     for el in spans:
         own = "".join(c for c in el.children if isinstance(c, str))
         if "K" in own and not el.hidden:
-            return "".join(_texts(el, []))
+            return "".join(_texts(el))
     return None
 
 
@@ -171,4 +182,4 @@ def extract_cards(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         + [StructField(f.name, f.dataType) for f in kept]
         + [StructField("pos", IntegerType()), StructField("card_text", StringType()), StructField("salary_text", StringType())]
     )
-    return spread(pages.select("page_id", *keep, "html")).mapInPandas(_extractor(tuple(keep)), schema)
+    return pages.select("page_id", *keep, "html").mapInPandas(_extractor(tuple(keep)), schema)

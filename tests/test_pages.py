@@ -42,3 +42,13 @@ def test_extract_cards_distributed(spark):
     pages = spark.createDataFrame([(1, PAGE), (2, PAGE), (3, "<p>nothing</p>")], "page_id long, html string")
     rows = extract_cards(pages).orderBy("page_id", "pos").collect()
     assert [(r["page_id"], r["pos"]) for r in rows] == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_less_than_sign_stays_inside_its_text():
+    page = "<li class='job-card-wrapper'>经验<3年<!-- x -->15K</li>"
+    assert parse_cards(page) == [("经验<3年\n15K", None)]
+
+
+def test_card_under_thousands_of_unclosed_elements():
+    page = "<div>" * 5000 + "<li class='job-card-wrapper'><span class='salary'>9-12K</span></li>"
+    assert parse_cards(page) == [("9-12K", "9-12K")]
