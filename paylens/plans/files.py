@@ -102,7 +102,8 @@ def write_raw_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw postings snapshot as CSV and read it back."""
     path = f"{work_dir(spark, 'raw-snapshot')}/snapshot"
     raw = raw_postings(spark, data_dir).select(*csv_files.RAW_CSV_COLUMNS)
-    csv_files.write_csv(raw, path)
+    if not csv_files.write_csv(raw, path):
+        return raw.limit(0)
     return csv_files.read_written_csv(spark, path, csv_files.RAW_CSV_COLUMNS)
 
 
@@ -119,7 +120,8 @@ def export_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export under its Chinese headers and read it back typed."""
     path = f"{work_dir(spark, 'export-roundtrip')}/export"
     export = cleaning.export_view(clean_table(spark, data_dir))
-    csv_files.write_csv(cleaning.with_export_headers(export), path)
+    if not csv_files.write_csv(cleaning.with_export_headers(export), path):
+        return export.limit(0).select(*[F.col(c).cast(t).alias(c) for c, t in EXPORT_TYPES.items()])
     headers = [h for _, h in cleaning.vocab.EXPORT_HEADERS]
     back = csv_files.read_written_csv(spark, path, headers)
     return cleaning.from_export_headers(back).select(

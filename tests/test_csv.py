@@ -129,3 +129,11 @@ def test_gbk_decoding_paths_agree(spark):
     finally:
         spark.conf.set("spark.sql.legacy.javaCharsets", before)
     assert fallback == native == [("gbk", text)]
+
+
+def test_empty_table_round_trips(spark, small_dir, scratch):
+    from paylens.plans import files
+
+    spark.read.parquet(f"{small_dir}/postings_raw.parquet").limit(0).write.parquet(f"{scratch}/postings_raw.parquet")
+    assert files.write_raw_csv_roundtrip(spark, scratch).collect() == []
+    assert files.export_csv_roundtrip(spark, scratch).collect() == []
