@@ -47,7 +47,7 @@ def stored_training_rows(spark: SparkSession, data_dir: str, observation: Observ
     return _stored(spark, m.training_set(clean), "training")
 
 
-def trained_model(spark: SparkSession, data_dir: str) -> tuple[m.SalaryModel, DataFrame]:
+def trained_model(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None) -> tuple[m.SalaryModel, DataFrame]:
     """Store the training rows (checking the guards on the way), split them, and
     fit the forest; returns the model and the split rows."""
     obs = Observation("training_guards")
@@ -62,7 +62,7 @@ def trained_model(spark: SparkSession, data_dir: str) -> tuple[m.SalaryModel, Da
         }
     )
     split = _stored(spark, m.exact_split(rows, "row_no"), "training-split")
-    return m.fit_salary_model(split), split
+    return m.fit_salary_model(split, params), split
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row as its feature vector and target."""
-    rows = training_rows(spark, data_dir)
+    rows = stored_training_rows(spark, data_dir)
     return m.feature_matrix(m.encode(m.fit_features(rows), rows))
 
 
@@ -87,21 +87,21 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.exact_split(stored_training_rows(spark, data_dir), "row_no").select("row_no", "split")
 
 
-def fit_salary_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_salary_forest(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None) -> DataFrame:
     """The fitted forest's predictions for every training row, with its split side."""
-    model, rows = trained_model(spark, data_dir)
+    model, rows = trained_model(spark, data_dir, params)
     return model.predict(rows).select("row_no", "split", F.col(m.LABEL).alias("label"), "prediction")
 
 
-def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_model(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None) -> DataFrame:
     """R² on both sides of the split and MAE on the test rows."""
-    model, rows = trained_model(spark, data_dir)
+    model, rows = trained_model(spark, data_dir, params)
     return m.evaluate(model.predict(rows))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None) -> DataFrame:
     """The ten most important features of the fitted forest."""
-    model, _ = trained_model(spark, data_dir)
+    model, _ = trained_model(spark, data_dir, params)
     return m.feature_importance(spark, model)
 
 
@@ -118,10 +118,10 @@ def encode_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("profile_id", vec.alias("features"), "unseen_city", "unseen_degree")
 
 
-def train_salary_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_salary_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, params: m.ForestParams | None = None) -> DataFrame:
     """Train, report scores and importances, and save the model with its feature names."""
     path = out_dir or f"{work_dir(spark, 'model')}/salary_model"
-    model, rows = trained_model(spark, data_dir)
+    model, rows = trained_model(spark, data_dir, params)
     scores = m.evaluate(model.predict(rows)).first()
     log.info("model scores: %s", scores.asDict())
     for r in m.feature_importance(spark, model).collect():
@@ -130,10 +130,10 @@ def train_salary_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.createDataFrame([scores]).withColumn("model_path", F.lit(path))
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None) -> DataFrame:
     """Save the model, load it in a new session, and score profiles with both copies."""
     path = f"{work_dir(spark, 'model-roundtrip')}/salary_model"
-    model, _ = trained_model(spark, data_dir)
+    model, _ = trained_model(spark, data_dir, params)
     m.save_model(spark, model, path)
     m.save_model(spark, model, path, replace=True)  # saving again replaces the model this run saved
     fresh = spark.newSession()
@@ -150,10 +150,10 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "profile_id")
 
 
-def score_candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_candidate_profiles(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None) -> DataFrame:
     """Train and save the model, load it back, and score every candidate profile."""
     path = f"{work_dir(spark, 'model')}/salary_model"
-    model, _ = trained_model(spark, data_dir)
+    model, _ = trained_model(spark, data_dir, params)
     m.save_model(spark, model, path)
     loaded = m.load_model(spark, path)
     scored = m.score_profiles(loaded, read_table(spark, data_dir, "candidate_profiles"))
@@ -163,7 +163,7 @@ def score_candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
-def model_error_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_error_by_city(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None) -> DataFrame:
     """Where the salary model is weakest: test-set error per city."""
-    model, rows = trained_model(spark, data_dir)
+    model, rows = trained_model(spark, data_dir, params)
     return m.error_by_city(model.predict(rows))

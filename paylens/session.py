@@ -75,21 +75,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def spread(df):
-    """Round-robin ``df`` over every core when it arrives in fewer partitions.
-
-    Small tables stored as one file and one row group are read by a single
-    task; CPU-heavy parsing downstream would then use one core.  Large inputs
-    already have many splits and pass through unchanged, as do streams.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def ship_by_value(module_name: str) -> None:
     """Pickle a module's functions by value, so Python workers can run them
     without the package being installed on the executors."""

@@ -13,8 +13,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table; a missing table is an error."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one input table; a missing table is an error.
+
+    A table stored as one small file is read by a single task. Setting
+    ``paylens.read.partitions`` on the session deals its rows to so many; by
+    default nothing is shuffled.
+    """
+    table, parts = spark.read.parquet(table_path(data_dir, name)), spark.conf.get("paylens.read.partitions", None)
+    return table.repartition(int(parts)) if parts else table
 
 
 def store_clean_table(clean: DataFrame, path: str, replace: bool = False) -> None:

@@ -81,3 +81,10 @@ def test_error_by_city_matches_predictions(spark, small_dir):
     for city, errs in by_city.items():
         assert got[city]["n_test"] == len(errs)
         assert math.isclose(got[city]["mae"], sum(errs) / len(errs), rel_tol=1e-9)
+
+
+def test_forest_does_not_depend_on_input_partitions(spark, small_dir):
+    split = m.exact_split(jobs.stored_training_rows(spark, small_dir), "row_no")
+    params = m.ForestParams(num_trees=5, max_depth=4, partitions=3)
+    first, second = (m.fit_salary_model(split.repartition(n), params).forest.toDebugString for n in (2, 7))
+    assert first.split("\n", 1)[1] == second.split("\n", 1)[1]
