@@ -271,7 +271,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     for left in range(CLOSEST_ROUNDS, -1, -1):
         rows = shared.where(F.col("place") <= CLOSEST_KEYS) if left else shared
-        links = cut_lineage(links.union(_exact_links(docs, nodes, _tile_pairs(rows, connected_components(links, rounds=2), sized, left > 0))))
+        links = cut_lineage(links.union(_exact_links(docs, nodes, _tile_pairs(rows, connected_components(links, rounds=1 if left else None), sized, left > 0))))
 
     members = known.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(connected_components(links), "node", "left")
     members = members.withColumn("grp", F.coalesce("grp", "node"))
