@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions import guess_city_line
@@ -71,6 +71,34 @@ def dedup_postings(accepted: DataFrame, key: str = "seq", text_col: str = "card_
     ).select(text_col, f"_first.{key}", "_first.salary_norm", "n_seen")
 
 
+def salary_history(accepted: DataFrame, text_col: str = "card_text") -> DataFrame:
+    """Which salary each posting (exact text) showed, from when to when: a row for
+    each run of successive cards with one salary, by capture time, then ``seq``.
+
+    Runs are found within each hour of a posting and then joined across hours by
+    one summary row per hour, so a posting that makes up a large part of all
+    cards is worked on by many tasks.
+    """
+    cards = accepted.select(F.sha2(text_col, 256).alias("posting"), F.date_trunc("hour", "captured_at").alias("hour"), "captured_at", "seq", "salary_norm")
+    order = Window.partitionBy("posting", "hour").orderBy("captured_at", "seq")
+    changed = F.coalesce((F.col("salary_norm") != F.lag("salary_norm").over(order)).cast("long"), F.lit(0))
+    runs = cards.withColumn("changed", changed).withColumn("run", F.sum("changed").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.groupBy("posting", "hour", "run").agg(
+        F.first("salary_norm").alias("salary"), F.min("captured_at").alias("seen_from"), F.max("captured_at").alias("seen_to"), F.count("*").alias("n_cards")
+    )
+
+    hours = runs.groupBy("posting", "hour").agg(F.count("*").alias("runs"), F.min_by("salary", "run").alias("first"), F.max_by("salary", "run").alias("last"))
+    by_hour = Window.partitionBy("posting").orderBy("hour")
+    hours = hours.withColumn("goes_on", F.coalesce((F.col("first") == F.lag("last").over(by_hour)).cast("long"), F.lit(0)))
+    earlier = F.sum(F.col("runs") - F.col("goes_on")).over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.select("posting", "hour", (F.coalesce(earlier, F.lit(0)) + 1 - F.col("goes_on")).alias("before"))
+
+    versions = runs.join(hours, ["posting", "hour"]).groupBy("posting", (F.col("before") + F.col("run")).cast("int").alias("version"))
+    history = versions.agg(F.first("salary").alias("salary"), F.min("seen_from").alias("seen_from"), F.max("seen_to").alias("seen_to"), F.sum("n_cards").alias("n_cards"))
+    texts = accepted.groupBy(F.sha2(text_col, 256).alias("posting")).agg(F.first(text_col).alias(text_col))
+    return history.join(texts, "posting").select(text_col, "version", "salary", "seen_from", "seen_to", "n_cards")
+
+
 def card_to_posting(
     accepted: DataFrame, id_cols: Sequence[str] = ("seq",), text_col: str = "card_text", salary_col: str = "salary_norm"
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens import vocab
@@ -320,6 +320,20 @@ def score_profiles(model: SalaryModel, profiles: DataFrame, annual_months: int =
     )
 
 
+def next_skill_value(model: SalaryModel, profiles: DataFrame) -> DataFrame:
+    """What one more skill is worth to each profile that states its experience:
+    predicted monthly pay now, with each skill it lacks, and the gain."""
+    has = F.coalesce("skills", F.array().cast("array<string>"))
+    lacks = F.array_except(F.array(*(F.lit(s) for s in vocab.SKILLS)), has)
+    now = F.array(F.lit(None).cast("string"))
+    tried = profiles.where("exp_years is not null").select("*", F.explode(F.concat(now, lacks)).alias("skill"))
+    tried = tried.withColumns({"skills": F.concat(has, F.array("skill")), "profile_id": F.struct("profile_id", "skill")})
+    pay = score_profiles(model, tried).select("profile_id.*", F.col("monthly_salary").alias("monthly_with"))
+    pay = pay.withColumn("monthly_now", F.max(F.when(F.col("skill").isNull(), F.col("monthly_with"))).over(Window.partitionBy("profile_id")))
+    pay = pay.where("skill is not null").withColumn("gain", F.col("monthly_with") - F.col("monthly_now"))
+    return pay.select("profile_id", "skill", "monthly_now", "monthly_with", "gain")
+
+
 def save_model(spark: SparkSession, model: SalaryModel, path: str, replace: bool = False) -> None:
     """Save the pipeline and its ordered feature names together.  With
     ``replace`` an earlier model at ``path`` is replaced; otherwise an existing

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens import vocab
@@ -152,48 +152,41 @@ def enforce_training_guards(guards_row) -> None:
 
 def quality_report(clean: DataFrame) -> DataFrame:
     """Degree counts, out-of-band counts, per-degree stats and the ordering
-    verdicts as one long (check, item, value) table, from one aggregation."""
-    avg = F.col("avg_salary")
-    filt = _filtered(clean)
-    grouped = clean.groupingSets([["degree_value"], []], "degree_value").agg(
+    verdicts as one long (check, item, value) table, from one aggregation.
+
+    The rows per degree code, a handful, are gathered into one row, which is
+    there even when the table is empty.
+    """
+    avg, filt = F.col("avg_salary"), _filtered(clean)
+    per_degree = clean.groupBy("degree_value").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(avg > vocab.BAND_HIGH).alias("above"),
         F.count_if(avg < vocab.BAND_LOW).alias("below"),
         F.count_if(filt).alias("n_f"),
         F.avg(F.when(filt, avg)).alias("mean_f"),
         F.median(F.when(filt, avg)).alias("median_f"),
-        F.grouping_id().alias("gid"),
     )
-    everything = Window.partitionBy()
-    per = F.col("gid") == 0
-    m = {
-        c: F.max(F.when(per & (F.col("degree_value") == c) & (F.col("n_f") > 0), F.col("mean_f"))).over(everything)
-        for c in (1, 2, 3)
-    }
-    g = grouped.select("*", *[m[c].alias(f"m{c}") for c in m])
-    label = degree_label(F.col("degree_value"))
-    item_code = F.col("degree_value").cast("string")
-    has_f = per & (F.col("degree_value").between(1, 4)) & (F.col("n_f") > 0)
-    overall = F.col("gid") == 1
-
-    def row(check, item, value, when):
-        return F.when(
-            when,
-            F.struct(F.lit(check).alias("check"), item.alias("item"), value.cast("double").alias("value")),
-        )
+    whole = per_degree.agg(
+        F.collect_list(F.struct("*")).alias("degrees"),
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("above", "below", "n_f")),
+        *(F.max(F.when(F.col("degree_value") == code, F.col("mean_f"))).alias(f"m{code}") for code in (1, 2, 3)),
+    )
 
-    def verdict(hi, lo):
-        return F.when(F.col(f"m{hi}") > F.col(f"m{lo}"), 1.0).otherwise(0.0)
-
-    rows = [
-        row("degree_count", item_code, F.col("n"), per),
-        row("above_50000", F.lit(""), F.col("above"), overall),
-        row("below_2000", F.lit(""), F.col("below"), overall),
-        row("filtered_rows", F.lit(""), F.col("n_f"), overall),
-        row("degree_mean", label, F.col("mean_f"), has_f),
-        row("degree_count_filtered", label, F.col("n_f"), has_f),
-        row("degree_median", label, F.col("median_f"), has_f),
-        row("bachelor_over_college", F.lit(""), verdict(2, 1), overall & F.col("m2").isNotNull() & F.col("m1").isNotNull()),
-        row("master_over_bachelor", F.lit(""), verdict(3, 2), overall & F.col("m3").isNotNull() & F.col("m2").isNotNull()),
-    ]
-    return g.select(F.explode(F.filter(F.array(*rows), lambda r: r.isNotNull())).alias("r")).select("r.*")
+    def row(check: str, value: Column, item: Column | None = None) -> Column:
+        item = F.lit("") if item is None else item
+        return F.struct(F.lit(check).alias("check"), item.alias("item"), value.cast("double").alias("value"))
+
+    def stats(d: Column) -> Column:
+        label = degree_label(d["degree_value"])
+        return F.array(row("degree_mean", d["mean_f"], label), row("degree_count_filtered", d["n_f"], label), row("degree_median", d["median_f"], label))
+
+    # Comparing with a missing mean gives null, and such verdicts are left out.
+    verdicts = F.array(row("bachelor_over_college", F.col("m2") > F.col("m1")), row("master_over_bachelor", F.col("m3") > F.col("m2")))
+    stated = F.filter("degrees", lambda d: d["degree_value"].between(1, 4) & (d["n_f"] > 0))
+    rows = F.concat(
+        F.transform("degrees", lambda d: row("degree_count", d["n"], d["degree_value"].cast("string"))),
+        F.array(row("above_50000", F.col("above")), row("below_2000", F.col("below")), row("filtered_rows", F.col("n_f"))),
+        F.flatten(F.transform(stated, stats)),
+        F.filter(verdicts, lambda v: v["value"].isNotNull()),
+    )
+    return whole.select(F.inline(rows))

@@ -188,61 +188,48 @@ def approx_distinct_postings(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def market_dashboard(labelled: DataFrame, annual_months: int = vocab.KPI_ANNUAL_MONTHS) -> DataFrame:
-    """All market-overview numbers in one pass, as a long (panel, item, metric, value) table.
+    """All market-overview numbers as one long (panel, item, metric, value) table.
 
-    One grouping-sets aggregation computes the overall, per-city and
-    per-degree-label figures together; skill means ride on the overall set.
-    The wide result has one row per group and is reshaped to long rows.
+    Headline figures and skill premiums come from one aggregate over all rows,
+    which gives its row even when there are no postings; figures per city and
+    degree label from a second one. Pass a stored table: it is read twice.
     """
     flags = flag_columns(labelled)
     salary = F.col("avg_salary")
-    aggs = [
+    means = [F.avg(F.when(F.col(f"`{c}`") == v, salary)).alias(f"{side}{i}") for i, (_, c) in enumerate(flags) for side, v in (("w", 1), ("o", 0))]
+    totals = labelled.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(salary).alias("mean"),
         F.median(salary).alias("median"),
         F.max(salary).alias("max"),
-    ]
-    for i, (_, c) in enumerate(flags):
-        flag = F.col(f"`{c}`")
-        aggs.append(F.avg(F.when(flag == 1, salary)).alias(f"w{i}"))
-        aggs.append(F.avg(F.when(flag == 0, salary)).alias(f"o{i}"))
-    grouped = labelled.groupingSets(
-        [["city_clean"], ["degree_label"], []], "city_clean", "degree_label"
-    ).agg(*aggs, F.grouping_id().alias("gid"))
-    # gid: 1 = per city (degree rolled up), 2 = per degree label, 3 = overall.
-    everything = Window.partitionBy()
-    total = F.max(F.when(F.col("gid") == 3, F.col("n"))).over(everything)
-    n_cities = F.count_if(F.col("gid") == 1).over(everything)
-    g = grouped.select("*", total.alias("total"), n_cities.alias("n_cities"))
-
-    def row(panel, item, metric, value, when):
-        return F.when(
-            when,
-            F.struct(
-                F.lit(panel).alias("panel"),
-                item.alias("item"),
-                F.lit(metric).alias("metric"),
-                value.cast("double").alias("value"),
-            ),
-        )
+        F.count_distinct("city_clean").alias("n_cities"),
+        *means,
+    )
+
+    def entry(panel: str, item: Column, metric: str, value: Column) -> Column:
+        return F.struct(F.lit(panel).alias("panel"), item.alias("item"), F.lit(metric).alias("metric"), value.cast("double").alias("value"))
 
-    gid = F.col("gid")
-    overall = gid == 3
-    rows = [
-        row("kpi", F.lit(""), "rows", F.col("n"), overall),
-        row("kpi", F.lit(""), "mean", _trunc(F.col("mean")), overall),
-        row("kpi", F.lit(""), "median", _trunc(F.col("median")), overall),
-        row("kpi", F.lit(""), "top_annual_wan", _trunc(F.col("max") * annual_months / 10000), overall),
-        row("kpi", F.lit(""), "cities", F.col("n_cities"), overall),
-        row("city", F.col("city_clean"), "mean", F.col("mean"), (gid == 1) & (F.col("n") > 1)),
-        row("city", F.col("city_clean"), "count", F.col("n"), (gid == 1) & (F.col("n") > 1)),
-        row("degree", F.col("degree_label"), "count", F.col("n"), gid == 2),
-        row("degree", F.col("degree_label"), "share", F.col("n") / F.col("total"), gid == 2),
+    headline = [
+        entry("kpi", F.lit(""), "rows", F.col("n")),
+        entry("kpi", F.lit(""), "mean", _trunc(F.col("mean"))),
+        entry("kpi", F.lit(""), "median", _trunc(F.col("median"))),
+        entry("kpi", F.lit(""), "top_annual_wan", _trunc(F.col("max") * annual_months / 10000)),
+        entry("kpi", F.lit(""), "cities", F.col("n_cities")),
     ]
-    for i, (name, _) in enumerate(flags):
-        premium = F.col(f"w{i}") - F.col(f"o{i}")
-        rows.append(row("skill", F.lit(name), "premium", premium, overall & premium.isNotNull()))
-    return g.select(F.explode(F.filter(F.array(*rows), lambda r: r.isNotNull())).alias("r")).select("r.*")
+    premiums = F.array(*(entry("skill", F.lit(name), "premium", F.col(f"w{i}") - F.col(f"o{i}")) for i, (name, _) in enumerate(flags)))
+    overall = totals.select(F.inline(F.concat(F.array(*headline), F.filter(premiums, lambda r: r["value"].isNotNull()))))
+
+    groups = labelled.groupingSets([["city_clean"], ["degree_label"]], "city_clean", "degree_label").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(salary).alias("mean"), F.grouping_id().alias("gid")
+    )
+    # gid is 1 for a city and 2 for a degree label. Only the few labels share a window.
+    per_city = F.col("gid") == 1
+    groups = groups.withColumn("total", F.sum("n").over(Window.partitionBy("gid", F.when(per_city, F.col("city_clean")))))
+    city, label = F.col("city_clean"), F.col("degree_label")
+    rows = F.when(per_city, F.array(entry("city", city, "mean", F.col("mean")), entry("city", city, "count", F.col("n")))).otherwise(
+        F.array(entry("degree", label, "count", F.col("n")), entry("degree", label, "share", F.col("n") / F.col("total")))
+    )
+    return overall.union(groups.where(~per_city | (F.col("n") > 1)).select(F.inline(rows)))
 
 
 def salary_by_experience(clean: DataFrame) -> DataFrame:

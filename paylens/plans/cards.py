@@ -127,3 +127,9 @@ def monthly_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = ingest.ingest_cards(cards, keep=("captured_at",))
     clean = cleaning.clean_postings(postings, id_cols=("seq", "captured_at"))
     return reports.monthly_salary_trend(clean)
+
+
+def posting_salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which salary each posting showed over all its captures, from when to when."""
+    cards = ingest.distinct_cards(job_cards(spark, data_dir).select("seq", "captured_at", "card_text", "salary_text"))
+    return ingest.salary_history(ingest.reject_bad_cards(cards))

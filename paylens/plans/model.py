@@ -30,12 +30,12 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stored_training_rows(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+def stored_training_rows(spark: SparkSession, data_dir: str, observation: Observation | None = None, clean: DataFrame | None = None) -> DataFrame:
     """Training rows, stored once: the split makes several passes over them and
     none of them should re-parse the raw postings.  With ``observation``, the
     clean and training row counts of the training guards are collected during
-    the same write."""
-    clean = clean_table(spark, data_dir)
+    the same write.  ``clean`` replaces the clean postings of ``data_dir``."""
+    clean = clean_table(spark, data_dir) if clean is None else clean
     if observation is not None:
         training = (F.col("degree_value") > 0) & (F.col(m.LABEL) < vocab.BAND_HIGH)
         clean = clean.observe(
@@ -47,11 +47,11 @@ def stored_training_rows(spark: SparkSession, data_dir: str, observation: Observ
     return _stored(spark, m.training_set(clean), "training")
 
 
-def trained_model(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None) -> tuple[m.SalaryModel, DataFrame]:
+def trained_model(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None, clean: DataFrame | None = None) -> tuple[m.SalaryModel, DataFrame]:
     """Store the training rows (checking the guards on the way), split them, and
     fit the forest; returns the model and the split rows."""
     obs = Observation("training_guards")
-    rows = stored_training_rows(spark, data_dir, observation=obs)
+    rows = stored_training_rows(spark, data_dir, observation=obs, clean=clean)
     counts = obs.get
     quality.enforce_training_guards(
         {
@@ -118,18 +118,32 @@ def encode_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("profile_id", vec.alias("features"), "unseen_city", "unseen_degree")
 
 
-def train_salary_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, params: m.ForestParams | None = None) -> DataFrame:
-    """Train, report scores and importances, and save the model with its feature names."""
-    path = out_dir or f"{work_dir(spark, 'model')}/salary_model"
-    model, rows = trained_model(spark, data_dir, params)
+def train_and_save(spark: SparkSession, data_dir: str, path: str, params: m.ForestParams | None = None, clean: DataFrame | None = None) -> dict:
+    """Train, log scores and importances, save the model at ``path``; returns the scores."""
+    model, rows = trained_model(spark, data_dir, params, clean)
     scores = m.evaluate(model.predict(rows)).first()
     log.info("model scores: %s", scores.asDict())
     for r in m.feature_importance(spark, model).collect():
         log.info("importance %d %s %.4f", r["rank"], r["feature"], r["importance"])
     m.save_model(spark, model, path)
+    return scores
+
+
+def train_salary_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, params: m.ForestParams | None = None) -> DataFrame:
+    """Train, report scores and importances, and save the model with its feature names."""
+    path = out_dir or f"{work_dir(spark, 'model')}/salary_model"
+    scores = train_and_save(spark, data_dir, path, params)
     return spark.createDataFrame([scores]).withColumn("model_path", F.lit(path))
 
 
+def saved_model(spark: SparkSession, data_dir: str, path: str | None = None, params: m.ForestParams | None = None) -> m.SalaryModel:
+    """The model saved at ``path``; without a path, one is trained and saved first."""
+    if path is None:
+        path = f"{work_dir(spark, 'model')}/salary_model"
+        m.save_model(spark, trained_model(spark, data_dir, params)[0], path)
+    return m.load_model(spark, path)
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None) -> DataFrame:
     """Save the model, load it in a new session, and score profiles with both copies."""
     path = f"{work_dir(spark, 'model-roundtrip')}/salary_model"
@@ -150,17 +164,19 @@ def model_roundtrip(spark: SparkSession, data_dir: str, params: m.ForestParams |
     return before.join(after, "profile_id")
 
 
-def score_candidate_profiles(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None) -> DataFrame:
-    """Train and save the model, load it back, and score every candidate profile."""
-    path = f"{work_dir(spark, 'model')}/salary_model"
-    model, _ = trained_model(spark, data_dir, params)
-    m.save_model(spark, model, path)
-    loaded = m.load_model(spark, path)
-    scored = m.score_profiles(loaded, read_table(spark, data_dir, "candidate_profiles"))
-    unseen = scored.agg(F.count_if("unseen_city").alias("c"), F.count_if("unseen_degree").alias("d")).first()
+def score_candidate_profiles(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None, model_path: str | None = None) -> DataFrame:
+    """Score every candidate profile with the model saved at ``model_path``, or a new one."""
+    loaded = saved_model(spark, data_dir, model_path, params)
+    profiles = read_table(spark, data_dir, "candidate_profiles")
+    unseen = m.encode_profiles(loaded.features, profiles).agg(F.count_if("unseen_city").alias("c"), F.count_if("unseen_degree").alias("d")).first()
     if unseen["c"] or unseen["d"]:
         log.warning("%d profiles name an unseen city, %d an unseen degree", unseen["c"], unseen["d"])
-    return scored
+    return m.score_profiles(loaded, profiles)
+
+
+def next_skill_value(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None, model_path: str | None = None) -> DataFrame:
+    """What each skill a candidate lacks would add to their predicted pay."""
+    return m.next_skill_value(saved_model(spark, data_dir, model_path, params), read_table(spark, data_dir, "candidate_profiles"))
 
 
 def model_error_by_city(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paylens import functions as fx
 from paylens.operators import cleaning, quality, reports
 from paylens.session import work_dir
-from paylens.sources.tables import load_clean_table, read_table
+from paylens.sources.tables import load_clean_table, new_version, read_table
 
 
 def raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +26,11 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_postings(raw_postings(spark, data_dir))
 
 
-def stored_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the saved postings, store the clean table (a new one for each run),
-    log the funnel and return the stored rows under working names."""
-    path = f"{work_dir(spark, 'clean-table')}/clean"
+def stored_clean_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Clean the saved postings, store the clean table as the newest version at
+    ``path`` (default: a new folder), log the funnel and return the stored rows
+    under working names."""
+    path = new_version(path or f"{work_dir(spark, 'clean-table')}/clean")
     obs = Observation("clean_postings")
     clean = cleaning.clean_postings(raw_postings(spark, data_dir), stored_names=True, observation=obs)
     clean.write.parquet(path)
@@ -83,9 +84,9 @@ def skill_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select("row_no", *fx.skill_flags(text))
 
 
-def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty-column clean table, stored (replacing any earlier one) and read back."""
-    return stored_clean_table(spark, data_dir).select("row_no", *cleaning.CLEAN_COLUMNS)
+def clean_postings(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The twenty-column clean table, stored as the newest version at ``path`` and read back."""
+    return stored_clean_table(spark, data_dir, path).select("row_no", *cleaning.CLEAN_COLUMNS)
 
 
 def degree_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,8 +159,8 @@ def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dashboard figure in one long table from one aggregation."""
-    return reports.market_dashboard(cleaning.with_labels(clean_table(spark, data_dir)))
+    """Every dashboard figure in one long table over the stored clean table."""
+    return reports.market_dashboard(cleaning.with_labels(stored_clean_table(spark, data_dir)))
 
 
 # -- quality checks ----------------------------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators.cleaning import from_stored_names, to_stored_names
@@ -37,3 +39,22 @@ def load_clean_table(spark: SparkSession, path: str, working_names: bool = True)
     """Read the whole stored clean table, flags under working names by default."""
     df = spark.read.parquet(path)
     return from_stored_names(df) if working_names else df
+
+
+def new_version(path: str) -> str:
+    """Where to write the next version of what is kept at ``path``. Earlier versions
+    stay, so readers always find a whole one; :func:`newest_version` names it."""
+    return f"{path.rstrip('/')}/version={time.time_ns()}"
+
+
+def newest_version(spark: SparkSession, path: str, last_part: str = "") -> str:
+    """The newest version at ``path`` that was written to its end. ``last_part``
+    is the folder inside a version that is written last, if it has several."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith("version=")]
+    end = f"{last_part}/_SUCCESS" if last_part else "_SUCCESS"
+    whole = [p for p in found if files.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, end))]
+    if not whole:
+        raise FileNotFoundError(f"no complete version in {path}")
+    return max(whole, key=lambda p: p.getName()).toString()

@@ -2,6 +2,7 @@
 
 import pytest
 
+from paylens import vocab
 from paylens.operators import cleaning, quality, reports
 
 CLEAN_SCHEMA = (
@@ -58,3 +59,52 @@ def test_box_stats_interpolates_and_counts_outliers(spark):
     # positions 1, 2, 3 of [1, 2, 3, 10, 100]: q1 2, median 3, q3 10, IQR 8
     assert (r["q1"], r["median"], r["q3"]) == (2.0, 3.0, 10.0)
     assert (r["whisker_low"], r["whisker_high"], r["n_outliers"]) == (1.0, 10.0, 1)
+
+
+def test_dashboard_values(spark):
+    rows = [("南京", 10000.0, 1, 1), ("南京", 20000.0, 2, 0), ("合肥", 30000.0, 2, 0)]
+    got = {tuple(r)[:3]: r["value"] for r in reports.market_dashboard(cleaning.with_labels(clean(spark, rows))).collect()}
+    assert got == {
+        ("kpi", "", "rows"): 3.0,
+        ("kpi", "", "mean"): 20000.0,
+        ("kpi", "", "median"): 20000.0,
+        ("kpi", "", "top_annual_wan"): float(int(30000 * vocab.KPI_ANNUAL_MONTHS / 10000)),
+        ("kpi", "", "cities"): 2.0,
+        ("city", "南京", "mean"): 15000.0,
+        ("city", "南京", "count"): 2.0,
+        ("degree", "大专", "count"): 1.0,
+        ("degree", "大专", "share"): 1 / 3,
+        ("degree", "本科", "count"): 2.0,
+        ("degree", "本科", "share"): 2 / 3,
+        ("skill", "Python", "premium"): -15000.0,
+    }
+
+
+def test_quality_report_values(spark):
+    # 2,000 and 50,000 lie outside the band but are not counted as above or below it
+    rows = [("南京", 10000.0, 1, 1), ("南京", 20000.0, 1, 0), ("合肥", 9000.0, 2, 0), ("合肥", 60000.0, 2, 0), ("合肥", 1000.0, 0, 0), ("合肥", 2000.0, 3, 0), ("合肥", 50000.0, 3, 0)]
+    got = {tuple(r)[:2]: r["value"] for r in quality.quality_report(clean(spark, rows)).collect()}
+    assert got == {
+        ("degree_count", "0"): 1.0,
+        ("degree_count", "1"): 2.0,
+        ("degree_count", "2"): 2.0,
+        ("degree_count", "3"): 2.0,
+        ("above_50000", ""): 1.0,
+        ("below_2000", ""): 1.0,
+        ("filtered_rows", ""): 3.0,
+        ("degree_mean", "大专"): 15000.0,
+        ("degree_count_filtered", "大专"): 2.0,
+        ("degree_median", "大专"): 15000.0,
+        ("degree_mean", "本科"): 9000.0,
+        ("degree_count_filtered", "本科"): 1.0,
+        ("degree_median", "本科"): 9000.0,
+        ("bachelor_over_college", ""): 0.0,
+    }
+
+
+def test_long_reports_of_an_empty_table(spark):
+    empty = clean(spark, [])
+    got = {tuple(r)[:3]: r["value"] for r in reports.market_dashboard(cleaning.with_labels(empty)).collect()}
+    assert got[("kpi", "", "rows")] == got[("kpi", "", "cities")] == 0 and len(got) == 5
+    checks = [tuple(r) for r in quality.quality_report(empty).collect()]
+    assert checks == [("above_50000", "", 0.0), ("below_2000", "", 0.0), ("filtered_rows", "", 0.0)]
