@@ -20,6 +20,9 @@ MAX_REPEATED_PERCENT = 50
 MAX_LINE_DOCUMENTS = 20
 #: A document is depleted when boilerplate makes up more than this share of its characters.
 MAX_REMOVED_SHARE = 0.5
+#: Lines with this many three-word windows are compared by a sketch of so many of them.
+LONG_LINE_WINDOWS = 16
+SKETCH_WINDOWS = 8
 
 
 def line_key(line: Column) -> Column:
@@ -47,9 +50,24 @@ def repeated_words(ordered: Column) -> Column:
     return F.when(F.size(ordered) == 0, 0).otherwise(covered).cast("long")
 
 
+def smallest_windows(windows: Column) -> Column:
+    """The smallest window hashes of a long line, null for a short one."""
+    return F.when(F.size(windows) >= LONG_LINE_WINDOWS, F.slice(F.sort_array(F.array_distinct(windows)), 1, SKETCH_WINDOWS))
+
+
+def line_sketch(key: str, low: str) -> Column:
+    """Hashes of which near copies of a long line share some, and other lines none.
+
+    They are neighbours among its smallest window hashes ``low``. A short line has
+    its key alone, as one word makes it another line. A null line has none.
+    """
+    pairs = F.transform(F.slice(low, 2, SKETCH_WINDOWS), lambda h, i: F.xxhash64(h, F.get(low, i)))
+    return F.when(F.col(key).isNull(), F.array().cast("array<bigint>")).when(F.size(pairs) > 0, pairs).otherwise(F.array(key))
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Measures of each text, its lines as (key, chars), and ``opening``, the
-    smallest window hash of the longest line, which near copies mostly share."""
+    """Measures of each text, its lines as (key, chars), and the sketches ``first`` of
+    its longest line, whose key is ``longest``, and ``second`` of the longest other line."""
     text = F.coalesce(F.col("text"), F.lit(""))
     # Each step passes on only what later steps need: rows are copied between them.
     texts = docs.select(
@@ -60,9 +78,15 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         split_words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
-        split_words(F.array_max(F.transform(F.split(text, "\n"), lambda x: F.struct(F.length(x).alias("n"), x.alias("x"))))["x"]).alias("longest"),
     )
 
+    def longest(lines: Column) -> Column:
+        return F.array_max(F.transform(lines, lambda x: F.struct(F.length(x).alias("n"), x.alias("x"))))["x"]
+
+    texts = texts.withColumn("top", longest(F.col("lines"))).withColumn("longest", line_key(F.col("top")))
+    texts = texts.withColumn("next", longest(F.filter("lines", lambda x: line_key(x) != F.col("longest"))))
+    texts = texts.withColumns({"next_longest": F.when(F.col("next").isNotNull(), line_key(F.col("next"))), "top_words": split_words(F.col("top")), "next_words": split_words(F.col("next"))})
+
     def windows(words: str) -> Column:
         firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
         return F.transform(firsts, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
@@ -74,12 +98,17 @@ def text_measures(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("lines", lambda x: F.struct(line_key(x).alias("line"), F.length(x).alias("chars"))).alias("lines"),
         windows("words").alias("windows"),
-        F.coalesce(F.array_min(windows("longest")), F.col("row_key")).alias("opening"),
+        *("longest", "next_longest"),
+        windows("top_words").alias("top_windows"),
+        windows("next_words").alias("next_windows"),
     )
+    hashed = hashed.withColumns({"top_low": smallest_windows(F.col("top_windows")), "next_low": smallest_windows(F.col("next_windows"))})
     ordered = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     some = F.size(F.array_distinct("windows")) < F.size("windows")
     found = hashed.select(
-        *(c for c in hashed.columns if c != "windows"),
+        *(c for c in hashed.columns if not c.endswith(("windows", "_low", "next_longest"))),
+        line_sketch("longest", "top_low").alias("first"),
+        line_sketch("next_longest", "next_low").alias("second"),
         F.when(some, ordered).otherwise(F.array().cast("array<struct<h:bigint,i:int>>")).alias("ordered"),
     )
     return found.withColumn("n_repeat_words", repeated_words(F.col("ordered"))).drop("ordered")
@@ -88,13 +117,17 @@ def text_measures(docs: DataFrame) -> DataFrame:
 def boilerplate_lines(measured: DataFrame, limit: int = MAX_LINE_DOCUMENTS) -> DataFrame:
     """(host, line) of lines that at least ``limit`` different documents of a host carry.
 
-    Copies and near copies of one text should count once. Documents are therefore
-    told apart by their opening, and counted as the number of equally common
-    openings that would be as varied: n copies of one text give one, n unrelated
-    texts give n.
+    For each of its lines, a document is known by its longest other line: what a
+    line is found with tells whether it is boilerplate, however long it is itself.
+    Documents are counted as the number of equally common other lines that would be
+    as varied: n copies of one text give one, n unrelated texts give n.
     """
-    lines = measured.select("host", "opening", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
-    texts = lines.groupBy("host", "line", "opening").agg(F.count("*").cast("double").alias("n"))
+    lines = measured.select("host", "longest", "first", "second", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
+    often = lines.groupBy("host", "line").count().where(F.col("count") >= limit).select("host", "line")
+    sketch = F.when(F.col("line") == F.col("longest"), F.col("second")).otherwise(F.col("first"))
+    # Without another line, the documents are copies of the line itself.
+    sketch = F.when(F.size(sketch) > 0, sketch).otherwise(F.array("line"))
+    texts = lines.select("host", "line", F.array_min(sketch).alias("other")).join(often, ["host", "line"]).groupBy("host", "line", "other").agg(F.count("*").cast("double").alias("n"))
     varied = F.pow(F.sum("n"), F.lit(2.0)) / F.sum(F.col("n") * F.col("n"))
     return texts.groupBy("host", "line").agg(varied.alias("documents")).where(F.col("documents") >= limit).select("host", "line")
 
@@ -119,7 +152,7 @@ def quality_verdicts(docs: DataFrame, limit: int = MAX_LINE_DOCUMENTS) -> DataFr
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = rows.withColumns({"base_failed": failed, "removed_chars": removed.cast("long")})
     depleted = F.col("removed_chars") > MAX_REMOVED_SHARE * F.col("n_chars")
-    return rows.withColumn("kept", ~F.col("base_failed") & ~depleted).drop("lines", "opening", "host", "n_chars")
+    return rows.withColumn("kept", ~F.col("base_failed") & ~depleted).drop("lines", "longest", "first", "second", "host", "n_chars")
 
 
 def clean_documents(docs: DataFrame, limit: int = MAX_LINE_DOCUMENTS) -> DataFrame:

@@ -106,6 +106,12 @@ def test_boilerplate_needs_different_documents(spark):
     assert kept[3] == prose[3] and kept[120].endswith("only copies have this line") and 200 not in kept and len(kept) == 80
 
 
+def test_boilerplate_may_be_the_longest_line(spark):
+    licence = " ".join(f"term{i}" for i in range(60))
+    rows = [(i, f"{licence}\nShort line of document {i}", "en", "h", 0, "") for i in range(40)]
+    assert quality.quality_verdicts(spark.createDataFrame(rows, SCHEMA)).where("kept or base_failed").count() == 0
+
+
 def test_secret_spans(spark):
     # Credentials made up for this test.
     text = 'é token = "abcdefgh1234" Password:short AKIA' + "B2" * 8 + " " + "0f" * 20 + " my pwd is Tr7x!qP9vZ, passphrase: password123 the secret is out"
