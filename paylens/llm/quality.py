@@ -119,17 +119,19 @@ def boilerplate_lines(measured: DataFrame, limit: int = MAX_LINE_DOCUMENTS) -> D
 
     For each of its lines, a document is known by its longest other line: what a
     line is found with tells whether it is boilerplate, however long it is itself.
-    Documents are counted as the number of equally common other lines that would be
-    as varied: n copies of one text give one, n unrelated texts give n.
+    Documents with copies or near copies of one other line form a group and count
+    once together, each for one over the size of the group.
     """
     lines = measured.select("host", "longest", "first", "second", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
     often = lines.groupBy("host", "line").count().where(F.col("count") >= limit).select("host", "line")
     sketch = F.when(F.col("line") == F.col("longest"), F.col("second")).otherwise(F.col("first"))
     # Without another line, the documents are copies of the line itself.
     sketch = F.when(F.size(sketch) > 0, sketch).otherwise(F.array("line"))
-    texts = lines.select("host", "line", F.array_min(sketch).alias("other")).join(often, ["host", "line"]).groupBy("host", "line", "other").agg(F.count("*").cast("double").alias("n"))
-    varied = F.pow(F.sum("n"), F.lit(2.0)) / F.sum(F.col("n") * F.col("n"))
-    return texts.groupBy("host", "line").agg(varied.alias("documents")).where(F.col("documents") >= limit).select("host", "line")
+    alike = cut_lineage(lines.select("host", "line", sketch.alias("sketch")).join(often, ["host", "line"]).groupBy("host", "line", "sketch").agg(F.count("*").alias("n")))
+    parts = alike.select("host", "line", F.xxhash64("sketch").alias("other"), "n", F.explode("sketch").alias("part"))
+    sizes = parts.groupBy("host", "line", "part").agg(F.sum("n").alias("size"))
+    groups = parts.join(sizes, ["host", "line", "part"]).groupBy("host", "line", "other").agg((F.max("n") / F.max("size")).alias("share"))
+    return groups.groupBy("host", "line").agg(F.round(F.sum("share"), 6).alias("documents")).where(F.col("documents") >= limit).select("host", "line")
 
 
 def quality_verdicts(docs: DataFrame, limit: int = MAX_LINE_DOCUMENTS) -> DataFrame:

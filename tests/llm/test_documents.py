@@ -112,6 +112,16 @@ def test_boilerplate_may_be_the_longest_line(spark):
     assert quality.quality_verdicts(spark.createDataFrame(rows, SCHEMA)).where("kept or base_failed").count() == 0
 
 
+def test_copies_do_not_hide_boilerplate_of_other_documents(spark):
+    rng = random.Random(6)
+    prose = [[rng.choice(WORDS) + str(rng.randrange(99)) for _ in range(80)] for _ in range(31)]
+    near = [[*prose[30][:k], f"edit{k}", *prose[30][k + 1 :]] for k in range(80)]
+    rows = [(i, " ".join(p) + "\nshared note", "en", "h", 0, "") for i, p in enumerate(prose[:30])]
+    rows += [(100 + i, " ".join(p) + "\nshared note\nnote of one text", "en", "h", 0, "") for i, p in enumerate([prose[30]] * 300 + near)]
+    kept = [r.text for r in quality.clean_documents(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert len(kept) == len(rows) and not any("shared note" in t for t in kept) and sum("note of one text" in t for t in kept) == 380
+
+
 def test_secret_spans(spark):
     # Credentials made up for this test.
     text = 'é token = "abcdefgh1234" Password:short AKIA' + "B2" * 8 + " " + "0f" * 20 + " my pwd is Tr7x!qP9vZ, passphrase: password123 the secret is out"
