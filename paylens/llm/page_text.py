@@ -3,13 +3,14 @@
 A page becomes a stream of text blocks, each known by the elements around it. The
 streams of a host's pages are aligned one after the other into a union-free regular
 expression: runs of equal blocks become repeats, blocks that only some pages have
-become optional, and blocks whose text differs between pages become text slots. A
-block that reads the same on every page is part of the host's template, not of an
-article. Every page adds to its host's wrapper; tasks merge their own pages first.
+become optional. Every page adds to its host's wrapper; tasks merge their own pages
+first. Each block of a page falls into a slot of the wrapper. A text that fills the
+same slot on a large share of a host's pages is part of its template, not of an article.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -41,7 +42,9 @@ MAIN = {"article", "main"}
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 SCOPES = set("ul ol dl table div article section main body".split())
-#: Pages of a host after which a text that never changed counts as template.
+#: A text is template when this share of a host's different pages have it in one slot,
+TEMPLATE_SHARE = 0.5
+#: and at least so many pages. Slots marked as article have no template.
 TEMPLATE_PAGES = 3
 #: Hosts whose wrappers are broadcast (a few KB each); more are joined by a shuffle.
 BROADCAST_HOSTS = 5_000
@@ -112,8 +115,8 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
 
 
 def page_pattern(blocks: list[tuple[str, str]]) -> list[list]:
-    """A page's blocks as items [path, repeated, optional, text]."""
-    return folded([path, False, False, text if len(text) < 500 else None] for path, text in blocks)
+    """A page's blocks as items [path, repeated, optional]."""
+    return folded([path, False, False] for path, _ in blocks)
 
 
 def folded(items: Iterable[list]) -> list[list]:
@@ -121,7 +124,7 @@ def folded(items: Iterable[list]) -> list[list]:
     out: list[list] = []
     for item in items:
         if len(out) > 1 and out[-1][0] == out[-2][0] == item[0]:
-            out[-1] = [item[0], True, out[-1][2] and item[2], None]
+            out[-1] = [item[0], True, out[-1][2] and item[2]]
         else:
             out.append(item)
     return out
@@ -141,45 +144,64 @@ def aligned(a: list[list], b: list[list]) -> Iterator[tuple[list | None, list |
 def merge_patterns(a: list[list], b: list[list]) -> list[list]:
     """The smallest pattern of this form that matches what ``a`` or ``b`` matches, in page order."""
     if [i[0] for i in a] == [i[0] for i in b]:
-        return [[x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None] for x, y in zip(a, b, strict=True)]
+        return [[x[0], x[1] or y[1], x[2] or y[2]] for x, y in zip(a, b, strict=True)]
     merged = []
     for x, y in aligned(a, b):
         if x and y:
-            merged.append([x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None])
+            merged.append([x[0], x[1] or y[1], x[2] or y[2]])
         else:
-            path, repeated, _, text = x or y
-            merged.append([path, repeated, True, text])
+            path, repeated, _ = x or y
+            merged.append([path, repeated, True])
     return folded(merged)
 
 
-def main_text(blocks: list[tuple[str, str]], wrapper: list[list], pages: int) -> str:
+def hashed(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def slot_texts(blocks: list[tuple[str, str]], wrapper: list[list]) -> list[int]:
+    """For each block, a hash of its text and of the wrapper's slot that it falls into.
+
+    Neighbouring items of one path are one slot, so an entry counts at any place of a list.
+    """
+    runs: list[list] = []
+    for i, (path, _) in enumerate(blocks):
+        if not runs or runs[-1][0] != path:
+            runs.append([path, i])
+    slots = [[item[0], i] for i, item in enumerate(wrapper) if not i or wrapper[i - 1][0] != item[0]]
+    places = {y[1]: x[1] for x, y in aligned(slots, runs) if x and y}
+    keys, place = [], -1
+    for i, (path, text) in enumerate(blocks):
+        if not i or blocks[i - 1][0] != path:
+            place = places.get(i, -1)
+        keys.append(hashed(f"{place} {path}\n{text}"))
+    return keys
+
+
+def main_text(blocks: list[tuple[str, str]], wrapper: list[list], template: set[int]) -> str:
     """The page's blocks that fall into article slots of its host's wrapper, joined by empty lines.
 
-    Inside an article or main element every slot counts. On hosts without one,
-    blocks that read the same on all of at least three pages are left out.
+    ``template`` has the slot texts of the host's template. Of the other blocks, those
+    inside an article or main element are taken if the page has one.
     """
-    marked = any("*" in i[0] for i in wrapper if "!" not in i[0])
-    if not marked and pages >= TEMPLATE_PAGES:
-        fixed = {(x[0], x[3]) for x, y in aligned(wrapper, page_pattern(blocks)) if x and y and x[3] is not None and not x[2]}
-        blocks = [b for b in blocks if b not in fixed]
-    if any("*" in p and "!" not in p for p, _ in blocks):
-        blocks = [b for b in blocks if "*" in b[0]]
-    return "\n\n".join(t for p, t in blocks if "!" not in p)
+    marked = any("*" in p and "!" not in p for p, _ in blocks)
+    keys = slot_texts(blocks, wrapper) if template else [0] * len(blocks)
+    return "\n\n".join(t for (p, t), k in zip(blocks, keys, strict=True) if "!" not in p and ("*" in p or not marked) and k not in template)
 
 
 def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found: dict[str, tuple[list, int]] = {}
+    found: dict[str, list] = {}
 
     def out() -> pa.RecordBatch:
-        rows = [(h, json.dumps(w), n) for h, (w, n) in found.items()]
+        columns = [pa.array(list(found), pa.string()), pa.array([json.dumps(w) for w in found.values()], pa.string())]
         found.clear()
-        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.int64()))], ["host", "wrapper", "pages"])
+        return pa.RecordBatch.from_arrays(columns, ["host", "wrapper"])
 
     for batch in batches:
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             pattern = page_pattern(page_blocks(html.as_py() or ""))
             old = found.get(host)
-            found[host] = (merge_patterns(old[0], pattern), old[1] + 1) if old else (pattern, 1)
+            found[host] = merge_patterns(old, pattern) if old else pattern
             if len(found) > MAX_TASK_HOSTS:
                 yield out()
     yield out()
@@ -190,27 +212,65 @@ def _whole_wrapper(rows: pa.Table) -> pa.Table:
     wrapper = None
     for part in sorted(rows.column("wrapper").to_pylist()):
         wrapper = merge_patterns(wrapper, json.loads(part)) if wrapper is not None else json.loads(part)
-    return pa.table([rows.column("host")[:1], pa.array([json.dumps(wrapper)]), pa.array([sum(rows.column("pages").to_pylist())])], names=["host", "wrapper", "pages"])
+    return pa.table([rows.column("host")[:1], pa.array([json.dumps(wrapper)])], names=["host", "wrapper"])
+
+
+def _page_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(host, slot_text, marked, page) for each block that may be article text.
+
+    ``page`` is a hash of all such text of the page, so copies of a page count once.
+    A row without ``slot_text`` stands for the page.
+    """
+    wrappers: dict[str, list] = {}
+    for batch in batches:
+        rows = []
+        for host, html, wrapper in zip(batch.column("host").to_pylist(), batch.column("html"), batch.column("wrapper"), strict=True):
+            blocks = page_blocks(html.as_py() or "")
+            texts = [t for p, t in blocks if "!" not in p]
+            if not texts:
+                continue
+            page = hashed("\n".join(texts))
+            seen = {k: "*" in p for k, (p, _) in zip(slot_texts(blocks, _loaded(wrapper.as_py(), wrappers)), blocks, strict=True) if "!" not in p}
+            rows += [(host, None, False, page), *((host, k, marked, page) for k, marked in seen.items())]
+        types = {"host": pa.string(), "slot_text": pa.int64(), "marked": pa.bool_(), "page": pa.int64()}
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types.values())], list(types))
+
+
+def _loaded(wrapper: str | None, known: dict[str, list]) -> list:
+    key = wrapper or "[]"
+    if key not in known:
+        if len(known) > MAX_TASK_HOSTS:
+            known.clear()
+        known[key] = json.loads(key)
+    return known[key]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, list] = {}
     for batch in batches:
         texts = []
-        for html, wrapper, pages in zip(batch.column("html"), batch.column("wrapper"), batch.column("pages").to_pylist(), strict=True):
-            key = wrapper.as_py() or "[]"
-            if key not in wrappers:
-                if len(wrappers) > MAX_TASK_HOSTS:
-                    wrappers.clear()
-                wrappers[key] = json.loads(key)
-            texts.append(main_text(page_blocks(html.as_py() or ""), wrappers[key], pages or 0))
+        for html, wrapper, template in zip(batch.column("html"), batch.column("wrapper"), batch.column("template"), strict=True):
+            texts.append(main_text(page_blocks(html.as_py() or ""), _loaded(wrapper.as_py(), wrappers), set(template.as_py() or ())))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper, pages): each host's wrapper as JSON and the number of pages it covers."""
-    parts = pages.select("host", "html").mapInArrow(_partial_wrappers, "host string, wrapper string, pages long")
-    return parts.groupBy("host").applyInArrow(_whole_wrapper, "host string, wrapper string, pages long")
+    """(host, wrapper): each host's wrapper as JSON."""
+    parts = pages.select("host", "html").mapInArrow(_partial_wrappers, "host string, wrapper string")
+    return parts.groupBy("host").applyInArrow(_whole_wrapper, "host string, wrapper string")
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """(host, template): slot texts of each host's template, from (host, html, wrapper).
+
+    Pages without text do not count. There are few per host, as each is on a large
+    share of its pages.
+    """
+    found = pages.select("host", "html", "wrapper").mapInArrow(_page_slots, "host string, slot_text long, marked boolean, page long")
+    counts = cut_lineage(found.distinct().groupBy("host", "slot_text", "marked").agg(F.count("*").alias("n")))
+    totals = counts.where("slot_text is null").select("host", F.col("n").alias("total"))
+    often = counts.where(F.col("slot_text").isNotNull() & ~F.col("marked") & (F.col("n") >= TEMPLATE_PAGES)).join(totals, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("total"))
+    return often.groupBy("host").agg(F.sort_array(F.collect_set("slot_text")).alias("template"))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -221,6 +281,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select("page_id", "url", "html", F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1), F.lit(""))).alias("host"))
     wrappers = cut_lineage(host_wrappers(rows))
-    if wrappers.count() <= BROADCAST_HOSTS:
-        wrappers = F.broadcast(wrappers)
-    return rows.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper", "pages").mapInArrow(_extract, "page_id long, url string, text string, n_chars long")
+    few = wrappers.count() <= BROADCAST_HOSTS
+    templates = host_templates(rows.join(F.broadcast(wrappers) if few else wrappers, "host"))
+    wrappers = cut_lineage(wrappers.join(templates, "host", "left"))
+    return rows.join(F.broadcast(wrappers) if few else wrappers, "host", "left").select("page_id", "url", "html", "wrapper", "template").mapInArrow(_extract, "page_id long, url string, text string, n_chars long")

@@ -44,6 +44,15 @@ def test_text_that_never_changes_is_template_on_hosts_without_articles(spark):
     assert sorted(r.text for r in got) == [f"Story number {i}" for i in range(5)]
 
 
+def test_template_text_is_found_beside_empty_pages_and_in_lists(spark):
+    notice = "These terms hold for every page. " * 20
+    menu = "".join(f"<li>Entry {k}</li>" for k in range(5))
+    rows = [(i, f"http://d.example/{i}", f"<div><ul>{menu}</ul><div>{notice}</div><p>Story number {i}</p></div>") for i in range(6)]
+    rows += [(6, "http://d.example/6", None), (7, "http://d.example/7", "<h1>Not found</h1>")]
+    got = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {**{i: f"Story number {i}" for i in range(6)}, 6: "", 7: "Not found"}
+
+
 def test_patterns_align_optional_and_repeated_blocks():
     a, b = (page_text.page_pattern([(p, p + x) for p in s]) for s, x in (("hppppf", "1"), ("hptf", "2")))
     assert [i[:3] for i in page_text.merge_patterns(a, b)] == [["h", False, False], ["p", False, False], ["p", True, True], ["t", False, True], ["f", False, False]]
