@@ -44,8 +44,9 @@ ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset figure fo
 SCOPES = set("ul ol dl table div article section main body".split())
 #: A text is template when this share of a host's different pages have it in one slot,
 TEMPLATE_SHARE = 0.5
-#: and at least so many pages. Slots marked as article have no template.
+#: and at least so many pages; more where the page's author marked the slot as article.
 TEMPLATE_PAGES = 3
+TEMPLATE_PAGES_IN_ARTICLE = 10
 #: Hosts whose wrappers are broadcast (a few KB each); more are joined by a shuffle.
 BROADCAST_HOSTS = 5_000
 MAX_TASK_HOSTS = 5_000
@@ -269,7 +270,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
     found = pages.select("host", "html", "wrapper").mapInArrow(_page_slots, "host string, slot_text long, marked boolean, page long")
     counts = cut_lineage(found.distinct().groupBy("host", "slot_text", "marked").agg(F.count("*").alias("n")))
     totals = counts.where("slot_text is null").select("host", F.col("n").alias("total"))
-    often = counts.where(F.col("slot_text").isNotNull() & ~F.col("marked") & (F.col("n") >= TEMPLATE_PAGES)).join(totals, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("total"))
+    least = F.when(F.col("marked"), TEMPLATE_PAGES_IN_ARTICLE).otherwise(TEMPLATE_PAGES)
+    often = counts.where(F.col("slot_text").isNotNull() & (F.col("n") >= least)).join(totals, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("total"))
     return often.groupBy("host").agg(F.sort_array(F.collect_set("slot_text")).alias("template"))
 
 

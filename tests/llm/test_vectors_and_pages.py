@@ -53,6 +53,13 @@ def test_template_text_is_found_beside_empty_pages_and_in_lists(spark):
     assert {r.page_id: r.text for r in got} == {**{i: f"Story number {i}" for i in range(6)}, 6: "", 7: "Not found"}
 
 
+def test_text_repeated_inside_articles_is_template(spark):
+    rows = [(i, f"http://e.example/{i}", f"<article><p>Story {i}</p><p>More of {i}</p><div>Tell your friends</div></article>") for i in range(30)]
+    rows += [(100 + i, f"http://f.example/{i}", "<article><p>One story</p><p>Copied often</p></article>") for i in range(30)]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Story {i}\n\nMore of {i}" and got[100 + i] == "One story\n\nCopied often" for i in range(30))
+
+
 def test_patterns_align_optional_and_repeated_blocks():
     a, b = (page_text.page_pattern([(p, p + x) for p in s]) for s, x in (("hppppf", "1"), ("hptf", "2")))
     assert [i[:3] for i in page_text.merge_patterns(a, b)] == [["h", False, False], ["p", False, False], ["p", True, True], ["t", False, True], ["f", False, False]]
