@@ -8,7 +8,7 @@ its cell's weight, scaled so that the largest is one.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.llm.text import cut_lineage
@@ -20,8 +20,8 @@ TOPIC_PATTERNS = {
     "tables": r" \| \S+ \| ",
 }
 MARGINS = ("source", "lang", "topic")
-#: Categories that keep their own target in each margin; smaller ones share "other".
-MAX_CATEGORIES = 200
+#: Up to so many cells are fitted in memory, more by Spark; the results are the same.
+MAX_LOCAL_CELLS = 100_000
 #: Targets are the present token shares to this power, so small categories gain.
 TEMPERING = 0.9
 
@@ -54,10 +54,49 @@ def rake(cells: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray],
     return factors
 
 
-def tempered(totals: dict[str, float], power: float = TEMPERING) -> dict[str, float]:
-    """Target shares: present totals to ``power``, scaled to sum to one."""
-    scaled = {k: v**power for k, v in totals.items()}
-    return {k: v / sum(scaled.values()) for k, v in scaled.items()}
+def target_shares(cells: DataFrame, margin: str, own: dict[str, float] | None) -> DataFrame:
+    """(margin, target) for every category in ``cells``; targets sum to one.
+
+    Without ``own`` shares they are the present totals to the power TEMPERING. With
+    them, "other" keeps its present share unless it has one of its own.
+    """
+    totals = cells.groupBy(margin).agg(F.sum("n").cast("double").alias("n"))
+    everything = Window.partitionBy(F.lit(0))
+    if not own:
+        scaled = totals.select(margin, F.pow("n", F.lit(TEMPERING)).alias("t"))
+        return scaled.join(F.broadcast(scaled.agg(F.sum("t").alias("sum")))).select(margin, (F.col("t") / F.col("sum")).alias("target"))
+    # At most one row for each share given, and "other".
+    wanted = F.element_at(F.create_map(*(F.lit(v) for x, t in own.items() for v in (x, float(t)))), F.col(margin))
+    rows = totals.select(margin, wanted.alias("own"), (F.col("n") / F.sum("n").over(everything)).alias("present"))
+    pooled = F.coalesce(F.sum(F.when(F.col("own").isNull(), F.col("present"))).over(everything), F.lit(0.0))
+    return rows.select(margin, F.coalesce(F.col("own") / F.sum("own").over(everything) * (1 - pooled), "present").alias("target"))
+
+
+def fitted_cells(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 500, close: float = 1e-9) -> DataFrame:
+    """``cells`` with a factor each that makes the sums of all margins match ``targets``."""
+    if cells.count() <= MAX_LOCAL_CELLS:
+        rows = cells.toPandas()
+        counts, places, shares = rows["n"].to_numpy(float) / max(1, rows["n"].sum()), [], []
+        for m, target in targets.items():
+            table = target.toPandas().sort_values(m)
+            places.append(np.searchsorted(table[m].to_numpy(), rows[m].to_numpy()))
+            shares.append(table["target"].to_numpy(float))
+        rows["factor"] = np.prod([f[p] for f, p in zip(rake(counts, places, shares), places, strict=True)], axis=0)
+        schema = ", ".join([*(f"{m} string" for m in targets), "factor double"])
+        return F.broadcast(cells.sparkSession.createDataFrame(list(rows[[*targets, "factor"]].itertuples(index=False, name=None)), schema))
+    targets = {m: cut_lineage(t) for m, t in targets.items()}
+    fitted = cells.withColumn("factor", F.lit(1.0) / cells.agg(F.sum("n")).first()[0])
+    for _ in range(rounds):
+        for m, target in targets.items():
+            sums = fitted.groupBy(m).agg(F.sum(F.col("n") * F.col("factor")).alias("sum"))
+            steps = sums.join(target, m).select(m, F.when(F.col("sum") > 0, F.col("target") / F.col("sum")).otherwise(1.0).alias(f"step_{m}"))
+            fitted = fitted.join(steps, m).withColumn("factor", F.col("factor") * F.col(f"step_{m}"))
+        fitted = cut_lineage(fitted)
+        worst = fitted.agg(F.max(F.greatest(*(F.abs(F.col(f"step_{m}") - 1) for m in targets)))).first()[0]
+        fitted = fitted.select(*targets, "n", "factor")
+        if worst < close:
+            break
+    return fitted.drop("n")
 
 
 def sampling_plan(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 17) -> DataFrame:
@@ -66,43 +105,23 @@ def sampling_plan(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
     ``targets`` gives the wanted share per category of any margin; a margin
     without targets gets tempered shares of what is there. Shares are scaled to
     one. A text's tokens are estimated as its white-space characters plus one. A
-    null category is "unknown"; a category without a target falls under "other",
-    which keeps its present share. The choice hashes id and text, so it repeats
+    null category is "unknown"; in a margin with targets, a category without one
+    falls under "other", which keeps its present share. The choice hashes id and text, so it repeats
     exactly and repeated rows fare alike. Columns of ``docs`` with the names of
     the new ones are replaced.
-
-    The driver sees cell totals only, of MAX_CATEGORIES + 1 categories a margin at most.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.withColumns({"topic": topic_of(text), "n_tokens": F.length(text) - F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")) + 1})
-    names = {m: F.coalesce(F.col(m).cast("string"), F.lit("unknown")) for m in MARGINS}
-    totals = cut_lineage(rows.select(*(c.alias(m) for m, c in names.items()), "n_tokens").groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n")))
-
-    wanted = {}
-    for m in MARGINS:
-        own = (targets or {}).get(m)
-        top = totals.groupBy(m).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), m).limit(MAX_CATEGORIES)
-        wanted[m] = dict(own) if own else tempered({r[m]: r["n"] for r in top.collect()})
-        names[m] = F.when(names[m].isin(*wanted[m]), names[m]).otherwise("other")
-    grouped = totals.select(*(F.when(F.col(m).isin(*wanted[m]), F.col(m)).otherwise("other").alias(m) for m in MARGINS), "n")
-    cells = grouped.groupBy(*MARGINS).agg(F.sum("n").alias("n")).orderBy(*MARGINS).collect()
-    if not cells:
-        return rows.withColumns({"probability": F.lit(1.0), "sampled": F.lit(True)})
-
-    counts = np.array([c["n"] for c in cells], float) / sum(c["n"] for c in cells)
-    places, shares, labels = [], [], []
-    for m in MARGINS:
-        label = sorted({c[m] for c in cells})
-        place = np.array([label.index(c[m]) for c in cells])
-        present = np.bincount(place, counts)
-        share = np.array([wanted[m].get(x, p) for x, p in zip(label, present, strict=True)])
-        places, shares, labels = [*places, place], [*shares, share / share.sum()], [*labels, label]
-    factors = rake(counts, places, shares)
-    largest = np.prod([f[p] for f, p in zip(factors, places, strict=True)], axis=0).max()
-
-    probability = F.lit(1 / float(largest))
-    for m, label, factor in zip(MARGINS, labels, factors, strict=True):
-        by_name = F.create_map(*(F.lit(v) for x, f in zip(label, factor.tolist(), strict=True) for v in (x, f)))
-        probability *= F.element_at(by_name, names[m])
+    targets = {m: {str(x): t for x, t in (targets or {}).get(m, {}).items()} for m in MARGINS}
+    for m, own in targets.items():
+        name = F.coalesce(F.col(m).cast("string"), F.lit("unknown"))
+        rows = rows.withColumn(f"_{m}", F.when(name.isin(*own), name).otherwise("other") if own else name)
+    cells = cut_lineage(rows.groupBy(*(f"_{m}" for m in MARGINS)).agg(F.sum("n_tokens").alias("n")))
+    fitted = fitted_cells(cells, {f"_{m}": target_shares(cells, f"_{m}", own) for m, own in targets.items()})
+    largest = fitted.agg(F.max("factor")).first()[0] or 1.0
+
+    columns = [c for c in rows.columns if c not in {"probability", *(f"_{m}" for m in MARGINS)}]
+    rows = rows.join(fitted, [f"_{m}" for m in MARGINS]).select(*columns, (F.col("factor") / F.lit(float(largest))).alias("probability"))
+    probability = F.least(F.lit(1.0), F.col("probability"))
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(2**53))
-    return rows.withColumn("probability", F.least(F.lit(1.0), probability)).withColumn("sampled", chance < F.col("probability"))
+    return rows.withColumn("probability", probability).withColumn("sampled", chance < F.col("probability"))

@@ -248,6 +248,24 @@ def test_mixture_reaches_target_shares(spark):
     assert abs(expected - sampled) < 4 * math.sqrt(expected) and got.agg(F.max("probability")).first()[0] <= 1
 
 
+def test_every_source_has_its_own_target(spark, monkeypatch):
+    rows = [(i * 100 + k, "word " * 9 + "x", "en" if k % 2 else "de", f"s{i}", 0, "") for i in range(300) for k in range(2 + i % 7)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    sizes = Counter(r[3] for r in rows)
+    for cells in (mixing.MAX_LOCAL_CELLS, 0):
+        monkeypatch.setattr(mixing, "MAX_LOCAL_CELLS", cells)
+        got = {r.source: r.w for r in mixing.sampling_plan(df).groupBy("source").agg(F.sum("probability").alias("w")).collect()}
+        total, wanted = sum(got.values()), sum(n**mixing.TEMPERING for n in sizes.values())
+        assert all(math.isclose(got[s] / total, n**mixing.TEMPERING / wanted, rel_tol=1e-6) for s, n in sizes.items())
+
+
+def test_categories_without_a_target_keep_their_share(spark):
+    rows = [(i, "some words", "en", "abcd"[i % 4], 0, "") for i in range(400)]
+    got = mixing.sampling_plan(spark.createDataFrame(rows, SCHEMA), {"source": {"a": 0.9, "b": 0.1}})
+    weight = {r.source: r.w for r in got.groupBy("source").agg(F.sum("probability").alias("w")).collect()}
+    assert math.isclose((weight["c"] + weight["d"]) / sum(weight.values()), 0.5, rel_tol=1e-6)
+
+
 def test_empty_and_odd_tables(docs, nothing):
     for job in (near_duplicates.near_duplicate_groups, quality.quality_digest, secret_spans.secret_digest, packing.pack_documents, mixing.sampling_plan, pseudonyms.pseudonymise, quality.clean_documents):
         assert job(nothing).count() == 0
