@@ -5,15 +5,17 @@ Three forms always count (``assign``, ``access``, ``hex``). Besides, the value
 after any other credential word ("pwd is ...", "passphrase: ...") counts as a
 ``credential`` when the cheapest way to build it from known words, dates,
 repeats, keyboard walks and single characters still takes at least 2^30 guesses.
+Known words are those that the documents themselves use, the commonest cheapest.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ CONTEXT = re.compile(
     r"""(?i:\b(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|bearer|(?:api|access|private|client)[_ -]?(?:key|secret)))\b["']?(?:\s*[:=]>?\s*|\s+(?:is|was)\s+)["']?([^\s"'<>|]+)""",
     re.ASCII,
 )
-#: Secrets have at least this many bits of guessing cost and more than letters in them.
+#: Credentials have at least this many bits of guessing cost.
 MIN_BITS = 30.0
 
 #: Words that people build passwords from, commonest first.
@@ -41,19 +43,23 @@ COMMON_WORDS = (
     "company server system access money orange purple yellow silver golden january february march april june july august "
     "september october november december monday tuesday wednesday thursday friday saturday sunday the and you"
 ).split()
+#: The commonest words of the documents cost by rank; so many fit into a few MB.
+MAX_WORDS = 100_000
+#: Shorter pieces are no cheaper as words; a text found in one document only may be a secret.
+WORD_LENGTHS = (3, 24)
+MIN_WORD_DOCUMENTS = 2
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "qwertzuiop", "azertyuiop", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
 _LEET = str.maketrans("430157$@!", "aeoistsai")
 _RANKS = {w: r for r, w in enumerate(COMMON_WORDS, 1)}
 _NEXT = {a + b for row in KEY_ROWS for line in (row, row[::-1]) for a, b in zip(line, line[1:], strict=False)}
-_LONGEST = max(map(len, COMMON_WORDS))
 
 
-def guess_bits(value: str) -> float:
+def guess_bits(value: str, ranks: dict[str, int] = _RANKS) -> float:
     """Base-2 logarithm of the guesses that the cheapest segmentation of ``value`` takes.
 
     Dynamic programming over end positions: the cost of a prefix is the least
-    over all last pieces. An empty value costs nothing.
+    over all last pieces. An empty value costs nothing. ``ranks`` has the known words.
     """
     low, n = value.lower(), len(value)
     plain = low.translate(_LEET)
@@ -75,18 +81,18 @@ def guess_bits(value: str) -> float:
             cost = min(cost, best[walk] + 5.0 + math.log2(j - walk))
         for i in dates.get(j, ()):
             cost = min(cost, best[i] + (6.7 if j - i == 4 else 15.2))
-        for i in range(max(0, j - _LONGEST), j - 2):
-            rank = _RANKS.get(low[i:j])
+        for i in range(max(0, j - WORD_LENGTHS[1]), j - WORD_LENGTHS[0] + 1):
+            rank = ranks.get(low[i:j])
             extra = 0.0 if value[i:j] == low[i:j] else 1.0
             if rank is None:
-                rank, extra = _RANKS.get(plain[i:j]), 2.0
+                rank, extra = ranks.get(plain[i:j]), 2.0
             if rank:
                 cost = min(cost, best[i] + math.log2(rank) + 1.0 + extra)
         best[j] = cost
     return best[n]
 
 
-def secret_spans(text: str) -> list[tuple[str, int, int]]:
+def secret_spans(text: str, ranks: dict[str, int] = _RANKS) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret by start, then kind, in code points, end exclusive."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
@@ -95,7 +101,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     for m in CONTEXT.finditer(text):
         value = m[1].rstrip(".,;:!?)")
         start, end = m.start(1), m.start(1) + len(value)
-        if len(value) >= 8 and not value.isalpha() and all(end <= a or start >= b for _, a, b in taken) and guess_bits(value) >= MIN_BITS:
+        if len(value) >= 8 and all(end <= a or start >= b for _, a, b in taken) and guess_bits(value, ranks) >= MIN_BITS:
             found.append(("credential", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -109,25 +115,41 @@ def _redacted(text: str, spans: list[tuple[str, int, int]]) -> str:
     return "".join([*parts, text[at:]])
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-    for batch in batches:
-        text = batch.column(batch.schema.get_field_index("text"))
-        spans = [secret_spans(t or "") for t in text.to_pylist()]
-        clean = [t if not s else _redacted(t, s) for t, s in zip(text.to_pylist(), spans, strict=True)]
-        rows = [[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in spans]
-        yield pa.RecordBatch.from_arrays([*(c for c, n in zip(batch.columns, batch.schema.names, strict=True) if n != "text"), pa.array(clean, pa.string()), pa.array(rows, kind)], [*(n for n in batch.schema.names if n != "text"), "redacted", "secret_spans"])
+def word_ranks(texts: DataFrame) -> dict[str, int]:
+    """Rank of each known word by how many of the ``texts`` (text) use it.
+
+    What follows a credential word does not count, so that no secret becomes a word.
+    """
+    plain = F.lower(F.regexp_replace("text", CONTEXT.pattern, " "))
+    words = texts.select(F.explode(F.array_distinct(F.split(plain, r"\P{L}+"))).alias("word")).where(F.length("word").between(*WORD_LENGTHS))
+    common = words.groupBy("word").count().where(F.col("count") >= MIN_WORD_DOCUMENTS).orderBy(F.desc("count"), "word").limit(MAX_WORDS)
+    ranks = {row["word"]: i for i, row in enumerate(common.collect(), 1)}
+    return ranks | {w: min(i, ranks.get(w, i)) for w, i in _RANKS.items()}
+
+
+def _scan(ranks: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+        for batch in batches:
+            text = batch.column(batch.schema.get_field_index("text"))
+            spans = [secret_spans(t or "", ranks.value) for t in text.to_pylist()]
+            clean = [t if not s else _redacted(t, s) for t, s in zip(text.to_pylist(), spans, strict=True)]
+            rows = [[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in spans]
+            yield pa.RecordBatch.from_arrays([*(c for c, n in zip(batch.columns, batch.schema.names, strict=True) if n != "text"), pa.array(clean, pa.string()), pa.array(rows, kind)], [*(n for n in batch.schema.names if n != "text"), "redacted", "secret_spans"])
+
+    return run
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of every row with ``redacted`` (the text, each secret
     replaced by its kind in brackets; null stays null) and ``secret_spans``.
 
-    A null or empty text has no spans. Rows are independent, so nothing is shuffled.
+    A null or empty text has no spans. The words of all texts are counted first.
     """
     chosen = docs.select(*keep, F.col(text_col).alias("text"))
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema if f.name != "text")
-    return chosen.mapInArrow(_scan, f"{kept}, redacted string, secret_spans array<struct<kind:string,start:long,end:long>>")
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(chosen.select("text")))
+    return chosen.mapInArrow(_scan(ranks), f"{kept}, redacted string, secret_spans array<struct<kind:string,start:long,end:long>>")
 
 
 def spans_text(spans: Column) -> Column:

@@ -136,6 +136,13 @@ def test_secret_spans(spark):
     assert r[0].base_sha256 == hashlib.sha256(r[0].spans.rsplit(",", 1)[0].encode()).hexdigest() and r[1].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_words_of_the_documents_are_no_credentials(spark):
+    # Credentials made up for this test.
+    texts = ["Your password is case-sensitive.", "pwd: QxZkTbWmPlRv", "pwd: QxZkTbWmPlRv again", "In that case, sensitive skin burns.", "A sensitive case"]
+    got = {r.doc_id: r.redacted for r in secret_spans.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {**dict(enumerate(texts)), 1: "pwd: [credential]", 2: "pwd: [credential] again"}
+
+
 def test_guessing_cost_prefers_the_cheapest_pieces():
     easy = ("password", "qwertyuiop", "aaaaaaaaaa", "1987-05-17", "P4ssw0rd2019")
     assert all(secret_spans.guess_bits(v) < 25 for v in easy) and secret_spans.guess_bits("xK8#vQz2Lm") > 45 and secret_spans.guess_bits("") == 0
