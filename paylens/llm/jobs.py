@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import language_model, mixing, near_duplicates, packing, page_text, pseudonyms, quality, secret_spans, sharding, vector_search
+from paylens.llm import decontamination, language_model, mixing, near_duplicates, packing, page_text, pseudonyms, quality, secret_spans, sharding, vector_codes, vector_search
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling probability and choice of each document, without its text."""
     return mixing.sampling_plan(_documents(spark, data_dir)).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of the benchmark."""
+    return decontamination.leak_digest(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short code for each vector, with what the code loses."""
+    return vector_codes.compress_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
