@@ -11,7 +11,7 @@ from paylens import vocab
 from paylens.operators import model as m
 from paylens.operators import quality
 from paylens.plans.postings import clean_table
-from paylens.session import work_dir
+from paylens.session import stored_rows, work_dir
 from paylens.sources.tables import read_table
 
 log = logging.getLogger("paylens")
@@ -22,14 +22,6 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.training_set(clean_table(spark, data_dir))
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint location and read
-    it back, cutting the lineage so later passes read the narrow stored rows."""
-    path = f"{work_dir(spark, name)}/rows"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def stored_training_rows(spark: SparkSession, data_dir: str, observation: Observation | None = None, clean: DataFrame | None = None) -> DataFrame:
     """Training rows, stored once: the split makes several passes over them and
     none of them should re-parse the raw postings.  With ``observation``, the
@@ -44,7 +36,7 @@ def stored_training_rows(spark: SparkSession, data_dir: str, observation: Observ
             F.count_if(training).alias("n_training"),
             F.count_if(training & (F.col("degree_value") == 0)).alias("n_degree0"),
         )
-    return _stored(spark, m.training_set(clean), "training")
+    return stored_rows(m.training_set(clean), "training")
 
 
 def trained_model(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None, clean: DataFrame | None = None) -> tuple[m.SalaryModel, DataFrame]:
@@ -61,7 +53,7 @@ def trained_model(spark: SparkSession, data_dir: str, params: m.ForestParams | N
             "degree0_features": counts["n_degree0"] > 0,
         }
     )
-    split = _stored(spark, m.exact_split(rows, "row_no"), "training-split")
+    split = stored_rows(m.exact_split(rows, "row_no"), "training-split")
     return m.fit_salary_model(split, params), split
 
 

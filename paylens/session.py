@@ -10,7 +10,7 @@ import uuid
 
 from pyspark import cloudpickle
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on; a cluster sets the same keys in its defaults.
 RECOMMENDED_CONF = {
@@ -75,6 +75,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def stored_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared checkpoint location and read back,
+    so that later passes read the stored rows instead of working them out again."""
+    path = f"{work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ship_by_value(module_name: str) -> None:
     """Pickle a module's functions by value, so Python workers can run them
     without the package being installed on the executors."""
