@@ -209,20 +209,29 @@ class SalaryModel:
         return self.pipeline.transform(_feature_input(df))
 
 
-def fit_salary_model(training_with_split: DataFrame, params: ForestParams | None = None) -> SalaryModel:
-    """Fit encoding on all training rows and the forest on the ``train`` rows."""
+def fit_salary_models(training_with_split: DataFrame, settings: Sequence[ForestParams]) -> list[SalaryModel]:
+    """Fit encoding on all training rows once and a forest on the ``train`` rows for each of
+    ``settings``. The encoded rows are kept between forests that deal them alike, and a
+    forest does not depend on which others are fitted."""
     features = fit_features(training_with_split)
-    train = encode(features, training_with_split.where(F.col("split") == "train"))
-    p = params or ForestParams()
-    # Rows are sampled by partition and place, so both are fixed for a seed to give one forest.
-    train = train.repartition(p.partitions, "row_no").sortWithinPartitions("row_no")
-    train = train.persist()
-    try:
-        rf = forest(params).fit(train)
-    finally:
-        train.unpersist()
-    pipeline = PipelineModel(stages=[*features.stages, rf])
-    return SalaryModel(pipeline, feature_names_of(features))
+    encoded = encode(features, training_with_split.where(F.col("split") == "train"))
+    found = {}
+    for partitions in dict.fromkeys(p.partitions for p in settings):
+        # Rows are sampled by partition and place, so both are fixed for a seed to give one forest.
+        train = encoded.repartition(partitions, "row_no").sortWithinPartitions("row_no").persist()
+        try:
+            for i, p in enumerate(settings):
+                if p.partitions == partitions:
+                    found[i] = forest(p).fit(train)
+        finally:
+            train.unpersist()
+    names = feature_names_of(features)
+    return [SalaryModel(PipelineModel(stages=[*features.stages, found[i]]), names) for i in range(len(settings))]
+
+
+def fit_salary_model(training_with_split: DataFrame, params: ForestParams | None = None) -> SalaryModel:
+    """Fit encoding on all training rows and one forest on the ``train`` rows."""
+    return fit_salary_models(training_with_split, [params or ForestParams()])[0]
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:

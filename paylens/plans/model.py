@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from paylens.operators import model as m
 from paylens.operators import quality
 from paylens.plans.postings import clean_table
 from paylens.session import stored_rows, work_dir
-from paylens.sources.tables import read_table
+from paylens.sources.tables import new_version, read_table
 
 log = logging.getLogger("paylens")
 
@@ -39,9 +40,8 @@ def stored_training_rows(spark: SparkSession, data_dir: str, observation: Observ
     return stored_rows(m.training_set(clean), "training")
 
 
-def trained_model(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None, clean: DataFrame | None = None) -> tuple[m.SalaryModel, DataFrame]:
-    """Store the training rows (checking the guards on the way), split them, and
-    fit the forest; returns the model and the split rows."""
+def split_training_rows(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """The training rows with their side of the split, both stored; the guards are checked on the way."""
     obs = Observation("training_guards")
     rows = stored_training_rows(spark, data_dir, observation=obs, clean=clean)
     counts = obs.get
@@ -53,10 +53,31 @@ def trained_model(spark: SparkSession, data_dir: str, params: m.ForestParams | N
             "degree0_features": counts["n_degree0"] > 0,
         }
     )
-    split = stored_rows(m.exact_split(rows, "row_no"), "training-split")
+    return stored_rows(m.exact_split(rows, "row_no"), "training-split")
+
+
+def trained_model(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None, clean: DataFrame | None = None) -> tuple[m.SalaryModel, DataFrame]:
+    """Store and split the training rows and fit the forest; returns the model and the split rows."""
+    split = split_training_rows(spark, data_dir, clean)
     return m.fit_salary_model(split, params), split
 
 
+def compare_forest_settings(spark: SparkSession, data_dir: str, settings: Sequence[tuple[int, int]] = ((200, 5), (200, 10), (200, 15)), path: str | None = None) -> DataFrame:
+    """Scores of a forest for each of ``settings`` (trees and depth limit) on one split. The
+    best one by test R² (then the smaller one) is saved as the newest version at ``path``."""
+    rows = split_training_rows(spark, data_dir)
+    chosen = list(dict.fromkeys(settings))
+    models = m.fit_salary_models(rows, [m.ForestParams(num_trees=trees, max_depth=depth) for trees, depth in chosen])
+    scores = [m.evaluate(model.predict(rows)).first() for model in models]
+    order = [(s["r2_test"] is None, -(s["r2_test"] or 0), setting) for s, setting in zip(scores, chosen)]
+    best = order.index(min(order))
+    place = new_version(path or f"{work_dir(spark, 'forest-settings')}/model")
+    m.save_model(spark, models[best], place)
+    log.info("best of %d settings: %d trees of depth %d, saved at %s", len(chosen), *chosen[best], place)
+    found = [(*setting, *s, i == best) for i, (setting, s) in enumerate(zip(chosen, scores))]
+    return spark.createDataFrame(found, "n_trees int, max_depth int, n_train bigint, n_test bigint, r2_train double, r2_test double, mae_test double, best boolean")
+
+
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows the salary model learns from."""
     return training_rows(spark, data_dir)
