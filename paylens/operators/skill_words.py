@@ -32,7 +32,8 @@ def word_totals(clean: DataFrame, words: Column) -> DataFrame:
     """Rows and summed pay for each of the ``words`` (an array for each row), in one pass.
     The null word stands for every row, whatever its words."""
     every = F.array(F.lit(None).cast("string"))
-    rows = clean.select("avg_salary", F.explode(F.concat(every, F.coalesce(words, F.array().cast("array<string>")))).alias("word"))
+    # The outer form keeps Spark from finding the words twice, to test for empty arrays.
+    rows = clean.select("avg_salary", F.explode_outer(F.concat(every, F.coalesce(words, F.array().cast("array<string>")))).alias("word"))
     return rows.groupBy("word").agg(F.count("*").alias("n_postings"), F.sum("avg_salary").alias("total"))
 
 

@@ -41,6 +41,12 @@ def load_clean_table(spark: SparkSession, path: str, working_names: bool = True)
     return from_stored_names(df) if working_names else df
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, in the file system that it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def new_version(path: str) -> str:
     """Where to write the next version of what is kept at ``path``. Earlier versions
     stay, so readers always find a whole one; :func:`newest_version` names it."""
