@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import matching, skill_words
+from paylens.functions import skill_text
+from paylens.functions.text import strip_unicode
+from paylens.operators import dictionary, matching, skill_words
 from paylens.plans.postings import clean_table
 from paylens.session import stored_rows
 from paylens.sources.tables import read_table
@@ -21,3 +23,16 @@ def new_skill_words(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_table(spark, data_dir).select("raw_text", "avg_salary")
     totals = skill_words.word_totals(clean, skill_words.latin_words(F.col("raw_text")))
     return skill_words.word_premiums(stored_rows(totals.where(F.col("word").isNull() | ~skill_words.is_listed(F.col("word"))), "skill-words"))
+
+
+def skill_supply_and_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every skill that candidates name: how many name it, how many postings mention it
+    and what those pay."""
+    profiles = read_table(spark, data_dir, "candidate_profiles")
+    names = F.array_distinct(F.transform("skills", lambda s: F.lower(strip_unicode(s))))
+    offered = profiles.select(F.explode_outer(names).alias("skill")).where("skill != ''").groupBy("skill").agg(F.count("*").alias("n_candidates"))
+    offered = stored_rows(offered, "offered-skills")
+    clean = clean_table(spark, data_dir).select("title", "raw_text", "avg_salary")
+    asked = dictionary.word_demand(clean, skill_text(F.col("title"), F.col("raw_text")), offered.select("skill"))
+    both = offered.join(asked.withColumnRenamed("word", "skill"), "skill", "left")
+    return both.select("skill", "n_candidates", F.coalesce("n_postings", F.lit(0).cast("long")).alias("n_postings"), "mean_salary")
