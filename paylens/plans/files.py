@@ -12,7 +12,7 @@ from paylens.operators import cleaning, reports
 from paylens.plans.postings import clean_table, raw_postings, stored_clean_table
 from paylens.session import work_dir
 from paylens.sources import csv_files
-from paylens.sources.tables import load_clean_table, read_table, store_clean_table
+from paylens.sources.tables import load_clean_table, place_for, read_table, store_clean_table
 
 log = logging.getLogger("paylens")
 
@@ -51,8 +51,7 @@ def read_csv_encoding_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_records(spark, data_dir)
 
 
-def _store_and_report(spark: SparkSession, clean: DataFrame, obs: Observation, name: str, order_cols) -> DataFrame:
-    path = f"{work_dir(spark, name)}/clean"
+def _store_and_report(spark: SparkSession, clean: DataFrame, obs: Observation, path: str, order_cols) -> DataFrame:
     cleaning.to_stored_names(clean).write.parquet(path)
     cleaning.log_clean_funnel(obs)
     stored = load_clean_table(spark, path)
@@ -61,34 +60,33 @@ def _store_and_report(spark: SparkSession, clean: DataFrame, obs: Observation, n
     return stored
 
 
-def clean_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every snapshot file, clean the records, replace the stored clean table."""
+def clean_snapshot_files(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Read every snapshot file, clean the records and store them as the newest clean table at ``path``."""
     obs = Observation("clean_snapshot_files")
     clean = cleaning.clean_postings(snapshot_records(spark, data_dir), id_cols=FILE_KEYS, observation=obs)
-    stored = _store_and_report(spark, clean, obs, "clean-snapshots", FILE_KEYS)
+    stored = _store_and_report(spark, clean, obs, place_for(spark, path, "clean-snapshots"), FILE_KEYS)
     return stored.select(*FILE_KEYS, *cleaning.CLEAN_COLUMNS)
 
 
-def _write_export(spark: SparkSession, export: DataFrame, name: str) -> str:
-    path = f"{work_dir(spark, name)}/export"
+def _write_export(export: DataFrame, path: str) -> None:
     wrote = csv_files.write_csv(cleaning.with_export_headers(export), path)
     log.info("export %s: %s", "written" if wrote else "skipped (no rows)", path)
-    return path
 
 
-def snapshot_files_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From snapshot files to the readable export, written as CSV."""
-    clean = clean_snapshot_files(spark, data_dir)
+def snapshot_files_to_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """From snapshot files to the clean table and the readable export (CSV), stored as the
+    newest versions at ``path``/clean_table and ``path``/export."""
+    clean = clean_snapshot_files(spark, data_dir, path and f"{path}/clean_table")
     export = cleaning.export_view(clean, id_cols=FILE_KEYS)
-    _write_export(spark, export, "snapshot-export")
+    _write_export(export, place_for(spark, path and f"{path}/export", "snapshot-export"))
     return export
 
 
-def export_clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the stored clean table, band it again, label it and export it as CSV,
-    reporting the summary, the mean per label and the box statistics."""
+def export_clean_postings(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Reload the stored clean table, band it again, label it and export it as CSV, the
+    newest version at ``path``, reporting the summary, the mean per label and the box statistics."""
     export = cleaning.export_view(stored_clean_table(spark, data_dir))
-    _write_export(spark, export, "clean-export")
+    _write_export(export, place_for(spark, path, "clean-export"))
     summary = reports.export_summary(export).first()
     log.info("exported %d rows, mean monthly pay %s", summary["n_rows"], summary["mean_salary"])
     for r in reports.salary_by_degree_label(export).collect():
@@ -98,9 +96,9 @@ def export_clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return export
 
 
-def write_raw_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the raw postings snapshot as CSV and read it back."""
-    path = f"{work_dir(spark, 'raw-snapshot')}/snapshot"
+def write_raw_csv_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the raw postings snapshot as CSV, the newest version at ``path``, and read it back."""
+    path = place_for(spark, path, "raw-snapshot")
     raw = raw_postings(spark, data_dir).select(*csv_files.RAW_CSV_COLUMNS)
     if not csv_files.write_csv(raw, path):
         return raw.limit(0)

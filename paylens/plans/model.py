@@ -13,7 +13,7 @@ from paylens.operators import model as m
 from paylens.operators import quality
 from paylens.plans.postings import clean_table
 from paylens.session import stored_rows, work_dir
-from paylens.sources.tables import new_version, read_table
+from paylens.sources.tables import place_for, read_table
 
 log = logging.getLogger("paylens")
 
@@ -71,7 +71,7 @@ def compare_forest_settings(spark: SparkSession, data_dir: str, settings: Sequen
     scores = [m.evaluate(model.predict(rows)).first() for model in models]
     order = [(s["r2_test"] is None, -(s["r2_test"] or 0), setting) for s, setting in zip(scores, chosen)]
     best = order.index(min(order))
-    place = new_version(path or f"{work_dir(spark, 'forest-settings')}/model")
+    place = place_for(spark, path, "forest-settings")
     m.save_model(spark, models[best], place)
     log.info("best of %d settings: %d trees of depth %d, saved at %s", len(chosen), *chosen[best], place)
     found = [(*setting, *s, i == best) for i, (setting, s) in enumerate(zip(chosen, scores))]

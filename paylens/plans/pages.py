@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from paylens.operators import cleaning, ingest
-from paylens.session import work_dir
+from paylens.session import stored_rows
 from paylens.sources import csv_files
 from paylens.sources.pages import extract_cards as cards_of
-from paylens.sources.tables import load_clean_table, read_table
+from paylens.sources.tables import load_clean_table, place_for, read_table
 
 log = logging.getLogger("paylens")
 
@@ -35,23 +35,21 @@ def page_postings(pages: DataFrame) -> DataFrame:
     return ingest.card_to_posting(first, id_cols=("page_id", "pos"))
 
 
-def crawl_pages_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw postings from all pages, saved as the CSV snapshot (replacing the last)."""
-    path = f"{work_dir(spark, 'crawl')}/postings"
-    page_postings(listing_pages(spark, data_dir)).write.parquet(path)
-    postings = spark.read.parquet(path)
-    snapshot = f"{work_dir(spark, 'crawl')}/snapshot"
-    wrote = csv_files.write_csv(postings.orderBy("page_id", "pos").select(*ingest.POSTING_COLUMNS), snapshot)
+def crawl_pages_to_snapshot(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Raw postings from all pages, saved as the newest CSV snapshot at ``path``."""
+    postings = stored_rows(page_postings(listing_pages(spark, data_dir)), "crawl")
+    snapshot = place_for(spark, path, "crawl-snapshot")
+    wrote = csv_files.write_csv(postings.select(*ingest.POSTING_COLUMNS), snapshot)
     log.info("snapshot %s", snapshot if wrote else "not written (no cards kept)")
     return postings
 
 
-def pages_to_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages to raw postings to the stored clean table, in one job."""
+def pages_to_clean_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Pages to raw postings to the newest clean table at ``path``, in one job."""
     keys = ("page_id", "pos")
     obs = Observation("pages_to_clean_table")
     clean = cleaning.clean_postings(page_postings(listing_pages(spark, data_dir)), id_cols=keys, stored_names=True, observation=obs)
-    path = f"{work_dir(spark, 'pages-clean')}/clean"
+    path = place_for(spark, path, "pages-clean")
     clean.write.parquet(path)
     cleaning.log_clean_funnel(obs)
     return load_clean_table(spark, path).select(*keys, *cleaning.CLEAN_COLUMNS)

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from paylens import functions as fx
 from paylens.operators import cleaning, quality, reports
-from paylens.session import work_dir
-from paylens.sources.tables import load_clean_table, new_version, read_table
+from paylens.sources.tables import load_clean_table, place_for, read_table
 
 
 def raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +29,7 @@ def stored_clean_table(spark: SparkSession, data_dir: str, path: str | None = No
     """Clean the saved postings, store the clean table as the newest version at
     ``path`` (default: a new folder), log the funnel and return the stored rows
     under working names."""
-    path = new_version(path or f"{work_dir(spark, 'clean-table')}/clean")
+    path = place_for(spark, path, "clean-table")
     obs = Observation("clean_postings")
     clean = cleaning.clean_postings(raw_postings(spark, data_dir), stored_names=True, observation=obs)
     clean.write.parquet(path)

@@ -7,6 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators.cleaning import from_stored_names, to_stored_names
+from paylens.session import work_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,6 +54,12 @@ def new_version(path: str) -> str:
     return f"{path.rstrip('/')}/version={time.time_ns()}"
 
 
+def place_for(spark: SparkSession, path: str | None, name: str) -> str:
+    """Where a job writes its ``name`` (a table, snapshot or export): the next version at the
+    caller's ``path``, or without one a new folder."""
+    return new_version(path or f"{work_dir(spark, name)}/{name}")
+
+
 def newest_version(spark: SparkSession, path: str, last_part: str = "") -> str:
     """The newest version at ``path`` that was written to its end. ``last_part``
     is the folder inside a version that is written last, if it has several."""
