@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,13 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def private_values_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its personal numbers, dates and addresses replaced by pseudonyms."""
-    return pseudonyms.pseudonymise(_documents(spark, data_dir))
+def private_values_replaced(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms.
+
+    The key is ``key`` or the session's setting ``paylens.pseudonyms.key``. Without either, a
+    new one is made for this run: values then stay linked within its result only."""
+    key = key or spark.conf.get("paylens.pseudonyms.key", None) or secrets.token_hex(32)
+    return pseudonyms.pseudonymise(_documents(spark, data_dir), key)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,20 +41,29 @@ def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in t): i for t, i in vocabulary.items() if all(c in byte_of for c in t)}
 
 
-def load_ranks(path: str) -> dict[bytes, int]:
-    """Token ids by byte string from a vocabulary file of the ``tokenizers`` library."""
-    with open(path, encoding="utf-8") as f:
-        model = json.load(f)
-    special = {t["content"] for t in model.get("added_tokens", [])}
-    return byte_ranks({t: i for t, i in model["model"]["vocab"].items() if t not in special})
+def encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
+    """A function from text to token ids, given the content of a ``tokenizers`` file. Its
+    added tokens are found in texts, as that library does by default."""
+    import tiktoken
 
+    content = json.loads(vocabulary)
+    added = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
+    ranks = byte_ranks({t: i for t, i in content["model"]["vocab"].items() if t not in added})
+    encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
-def encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
-    """A function from text to token ids; special tokens in a text are ordinary text."""
-    import tiktoken
+    @cache
+    def slower():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(vocabulary)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # it gives up on very long runs of white space
+            return np.array(slower().encode(text, add_special_tokens=False).ids, np.uint32)
 
-    encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+    return encode
 
 
 def fill(counts: np.ndarray, room: int) -> list[int]:
@@ -96,11 +106,11 @@ def pack(lengths: list[int], size: int = SEQUENCE_TOKENS) -> list[list[int]]:
         sequences.append([waiting[n].pop() for n in chosen])
 
 
-def _packer(ranks: dict[bytes, int], size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _packer(vocabulary: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, next_id = encoder(ranks), TaskContext.get().partitionId() << 40
+        encode, next_id = encoder(vocabulary), TaskContext.get().partitionId() << 40
         rests, docs = [], 0
 
         def out(rows: list[tuple]) -> pa.RecordBatch:
@@ -154,6 +164,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, size: int = S
     alone; a null id stays null. Sequences never span partitions, so nothing is
     shuffled; their ids are unique but not gapless.
     """
-    ranks = load_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        content = f.read()
     fields = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_packer(ranks, size), fields)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_packer(content, size), fields)

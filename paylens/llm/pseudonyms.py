@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 #: What is looked for, by kind. Numbers that fail their check afterwards stay as they are.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
     "date": r"(?<![\d.-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -119,9 +119,11 @@ def _date(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; a number that fails its check stays as it is."""
     phone = F.concat(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}$)", 0), permute_characters(F.regexp_replace(value, r"^\+\d{1,3}(?=[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}$)", ""), key))
-    email = F.concat(permute_characters(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1))
+    name = F.substring_index(value, "@", 1)
+    # One or two characters alone have too few pseudonyms; they are permuted together with the domain.
+    email = F.when(F.length(name) < 3, permute_characters(value, key)).otherwise(F.concat(permute_characters(name, key), F.lit("@"), F.substring_index(value, "@", -1)))
     return (
-        F.when(value.contains("@"), email)
+        F.when(value.contains("@"), F.when(value.rlike(r"@.*\.[A-Za-z]{2}"), email).otherwise(value))
         .when(value.startswith("+"), phone)
         .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), _date(value, key))
         .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), permute_characters(value, key))
@@ -130,18 +132,20 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
-def pseudonymise(docs: DataFrame, key: str = "change this key", text_col: str = "text") -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with personal values in ``text_col`` replaced, and ``n_replaced``, their number.
 
-    A null text stays null with no replacements. A column named ``n_replaced`` is
+    Whoever knows ``key`` can tell the originals, so it must be secret. A null text stays null with no replacements. A column named ``n_replaced`` is
     replaced. Rows are independent of each other, so nothing is shuffled.
     """
     pattern = "|".join(f"(?:{p})" for p in PATTERNS.values())
     some = F.col(text_col).rlike("@|[0-9]")
     none = F.array().cast("array<string>")
-    rows = docs.withColumn("_found", F.when(some, F.regexp_extract_all(text_col, F.lit(pattern), F.lit(0))).otherwise(none))
-    rows = rows.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
-    parts = F.zip_with(F.split(text_col, pattern, -1), "_new", lambda gap, new: F.concat(F.coalesce(gap, F.lit("")), F.coalesce(new, F.lit(""))))
-    changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x)).cast("long")
-    rows = rows.withColumns({text_col: F.when(F.size("_found") > 0, F.array_join(parts, "")).otherwise(F.col(text_col)), "n_replaced": F.coalesce(changed, F.lit(0))})
-    return rows.drop("_found", "_new")
+    # The row travels as one value, so no column of it can clash with the steps' own.
+    row, text = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "n_replaced")).alias("row"), F.col("text")
+    rows = docs.select(row, F.col(text_col).alias("text"), F.when(some, F.regexp_extract_all(text_col, F.lit(pattern), F.lit(0))).otherwise(none).alias("found"))
+    rows = rows.withColumn("new", F.transform("found", lambda v: pseudonym(v, key)))
+    parts = F.zip_with(F.split(text, pattern, -1), "new", lambda gap, new: F.concat(F.coalesce(gap, F.lit("")), F.coalesce(new, F.lit(""))))
+    changed = F.size(F.filter(F.zip_with("found", "new", lambda a, b: a != b), lambda x: x)).cast("long")
+    replaced = F.when(F.size("found") > 0, F.array_join(parts, "")).otherwise(text)
+    return rows.select(F.col("row").withField(f"`{text_col}`", replaced).alias("row"), F.coalesce(changed, F.lit(0)).alias("n_replaced")).select("row.*", "n_replaced")

@@ -188,7 +188,6 @@ def test_packing_covers_every_token_once(docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     text, copies = {r.doc_id: r.text or "" for r in docs.collect()}, Counter(r.doc_id for r in docs.collect())
     pieces, sequences = defaultdict(set), defaultdict(list)
     for r in packing.pack_documents(docs).collect():
@@ -218,12 +217,13 @@ def test_token_ids_equal_the_tokenizers_library():
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokenizer, encode, rng = Tokenizer.from_file(path), packing.encoder(packing.load_ranks(path)), random.Random(2)
-    tokenizer.encode_special_tokens = True
+    tokenizer, encode, rng = Tokenizer.from_file(path), packing.encoder(open(path, encoding="utf-8").read()), random.Random(2)
     alphabet = "ab zé'tls\n\t 09½٣_-!中文🙂​ 　\r\x00́ſ<|endoftext|>"
     for _ in range(1500):
         text = "".join(rng.choice(alphabet) for _ in range(rng.randrange(30)))
         assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    for text in (" " * 1_000_000, "\n" * 1_000_000 + "a", "a<|endoftext|> b"):
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_backoff_scores_match_plain_counts(docs, nothing):
@@ -274,7 +274,15 @@ def test_categories_without_a_target_keep_their_share(spark):
 
 
 def test_empty_and_odd_tables(docs, nothing):
-    for job in (near_duplicates.near_duplicate_groups, quality.quality_digest, secret_spans.secret_digest, packing.pack_documents, mixing.sampling_plan, pseudonyms.pseudonymise, quality.clean_documents):
+    for job in (near_duplicates.near_duplicate_groups, quality.quality_digest, secret_spans.secret_digest, packing.pack_documents, mixing.sampling_plan, lambda d: pseudonyms.pseudonymise(d, "key"), quality.clean_documents):
         assert job(nothing).count() == 0
     n = docs.count()
-    assert mixing.sampling_plan(docs).count() == n and pseudonyms.pseudonymise(docs).count() == n and secret_spans.secret_digest(docs).count() == n
+    assert mixing.sampling_plan(docs).count() == n and pseudonyms.pseudonymise(docs, "key").count() == n and secret_spans.secret_digest(docs).count() == n
+
+
+def test_long_domains_and_short_names(spark):
+    # Made-up addresses.
+    texts = ["x@" + "a." * 20_000 + "org", "x@example.com", "ab@example.com", "abc@example.com", "x@1.2"]
+    got = [r.text for r in pseudonyms.pseudonymise(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    assert all(a != b and len(a) == len(b) for a, b in zip(texts[:4], got[:4])) and got[4] == texts[4]
+    assert got[3].endswith("@example.com")
