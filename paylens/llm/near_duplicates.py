@@ -42,6 +42,8 @@ TILE_ROWS = 512
 #: Rounds that look for the closest node only, and the keys of each node that they use.
 CLOSEST_ROUNDS = 1
 CLOSEST_KEYS = 8
+#: Most links (16 bytes each) whose groups one task works out; more take rounds of joins.
+FEW_LINKS = 1_000_000
 #: Most ids that are broadcast to pick documents (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -72,28 +74,35 @@ def _set_hash(s: np.ndarray) -> int:
     return int(mix(s ^ np.uint64(len(s))).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
-        sizes, hashes, bitmaps, keys = [], [], [], []
-        for s in shingle_sets(column_bytes(batch.column(1)), hasher):
-            sizes.append(len(s))
-            hashes.append(_set_hash(s))
+        found = [(len(s), _set_hash(s)) for s in shingle_sets(column_bytes(batch.column(1)), hasher)]
+        sizes, nodes = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())], ["doc_id", "n_shingles", "node"])
+
+
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hasher = WordHasher()
+    for batch in batches:
+        nodes, sizes, bitmaps = [], [], []
+        for s in shingle_sets(column_bytes(batch.column(0)), hasher):
             bits = np.bincount((s % np.uint64(64 * BITMAP_WORDS)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+            nodes.append(_set_hash(s))
+            sizes.append(len(s))
             bitmaps.append(np.packbits(bits.astype(np.uint8)).tobytes())
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(bitmaps, pa.binary())], ["node", "n_shingles", "bitmap"])
+
+
+def _node_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hasher = WordHasher()
+    for batch in batches:
+        nodes, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for s in shingle_sets(column_bytes(batch.column(0)), hasher):
             low = s[:KEYED_HASHES]
             keys.append(mix(low[:-1] * np.uint64(5) + low[1:]).view(np.int64))
-        lengths = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0),
-                pa.array(sizes, pa.int64()),
-                pa.array(hashes, pa.int64()),
-                pa.array(bitmaps, pa.binary()),
-                pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate([*keys, np.empty(0, np.int64)]))),
-            ],
-            ["doc_id", "n_shingles", "node", "bitmap", "keys"],
-        )
+            nodes.append(np.full(len(keys[-1]), _set_hash(s)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], ["key", "node"])
 
 
 def _sorted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,12 +192,31 @@ def _compare(rows: pa.Table, closest: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
+def _components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest node reachable from each node, given all links."""
+    links = [np.empty((2, 0), np.int64), *(np.stack([b.column("a").to_numpy(), b.column("b").to_numpy()]) for b in batches)]
+    nodes, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
+    low, (a, b) = np.arange(len(nodes)), ends.reshape(2, -1)
+    while True:
+        lower, least = low.copy(), np.minimum(low[a], low[b])
+        for end in (a, b):
+            np.minimum.at(lower, low[end], least)
+        lower = lower[lower]
+        if (lower == low).all():
+            break
+        low = lower
+    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[low])], ["node", "grp"])
+
+
 def connected_components(links: DataFrame, rounds: int | None = None) -> DataFrame:
     """(node, grp) for every node of ``links`` (a, b), ``grp`` being the smallest
     node reachable. Alternates between moving larger and smaller neighbours to the
     smallest one known, until no link changes; the number of rounds grows with the
     logarithm of the longest chain. After a given number of ``rounds``, ``grp`` is
-    some node that is reachable, and one component may still have several."""
+    some node that is reachable, and one component may still have several.
+    ``links`` should be stored; when they are few, one task does it all."""
+    if links.count() <= FEW_LINKS:
+        return links.select("a", "b").coalesce(1).mapInArrow(_components, "node long, grp long")
 
     def both(e):
         return e.select("a", "b").union(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -234,7 +262,11 @@ def _tile_pairs(shared: DataFrame, groups: DataFrame, sized: DataFrame, closest:
     key = Window.partitionBy("key")
     mixed = shared.join(groups, "node", "left").withColumn("grp", F.coalesce("grp", "node"))
     mixed = mixed.withColumns({"low": F.min("grp").over(key), "high": F.max("grp").over(key)}).where("low < high")
-    side = F.floor((F.row_number().over(key.orderBy("n_shingles", "node")) - 1) / TILE_ROWS)
+    # A set whose neighbours by size are too small and too large for it has no partner among the key's rows.
+    by_size, n = key.orderBy("n_shingles", "node"), F.col("n_shingles")
+    mixed = mixed.withColumns({"smaller": F.lag(n).over(by_size), "larger": F.lead(n).over(by_size)})
+    mixed = mixed.where((4 * F.col("smaller") >= 3 * n) | (3 * F.col("larger") <= 4 * n)).drop("smaller", "larger")
+    side = F.floor((F.row_number().over(by_size) - 1) / TILE_ROWS)
     mixed = mixed.withColumns({"side": side, "sides": F.ceil(F.count("*").over(key) / TILE_ROWS)})
     other = F.explode(F.sequence(F.lit(0), F.col("sides").cast("int") - 1))
     tiles = mixed.join(sized.drop("n_shingles"), "node").select("*", other.alias("other"))
@@ -252,19 +284,26 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     and links with nothing; repeated rows come back as often as they came.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = cut_lineage(docs.mapInArrow(_signatures, "doc_id long, n_shingles long, node long, bitmap binary, keys array<long>"))
+    signed = cut_lineage(docs.mapInArrow(_set_ids, "doc_id long, n_shingles long, node long"))
     known = signed.where("n_shingles > 0 and doc_id is not null")
-    nodes = known.dropDuplicates(["node"])
+    nodes = known.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+
+    # From here on, one document stands for all with the same shingles.
+    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        one_each = join_ids(docs, nodes.select("doc_id"), "left_semi").select("text")
+    else:  # a repeated id may stand for several texts
+        one_each = join_ids(docs, nodes.select("doc_id"), "left_semi").select("text").dropDuplicates()
+    sized = cut_lineage(one_each.mapInArrow(_bitmaps, "node long, n_shingles long, bitmap binary").dropDuplicates(["node"]).where("n_shingles > 0"))
 
     key = Window.partitionBy("key")
     rarest = Window.partitionBy("node").orderBy(F.desc("n_key"), "key")
     ignored = F.least(F.lit(COMMON_KEYS), F.greatest(F.lit(0), F.floor(F.col("n_shingles") / 2) - 2))
-    shared = nodes.select("node", "n_shingles", F.explode("keys").alias("key")).withColumn("n_key", F.count("*").over(key)).where("n_key > 1")
+    # Most keys occur once and can link nothing. Nothing but the key and its node is shuffled to find them.
+    shared = one_each.mapInArrow(_node_keys, "key long, node long").withColumn("n_key", F.count("*").over(key)).where("n_key > 1").join(sized.drop("bitmap"), "node")
     shared = cut_lineage(shared.withColumn("place", F.row_number().over(rarest)).where(F.col("place") > ignored).select("key", "node", "n_shingles", (F.col("place") - ignored).alias("place")))
 
     first = shared.withColumn("first", F.min("node").over(key)).where("first < node").groupBy("node", "first").count()
     first = first.groupBy("node").agg(F.max_by("first", F.struct("count", "first")).alias("a")).select("a", F.col("node").alias("b"))
-    sized = nodes.select("node", "n_shingles", "bitmap")
     a, b = (sized.select(F.col("node").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("bitmap").alias(f"bitmap_{s}")) for s in "ab")
     close = first.join(a, "a").join(b, "b").mapInArrow(_close_pairs, "a long, b long")
     links = _exact_links(docs, nodes, close)
@@ -273,7 +312,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         rows = shared.where(F.col("place") <= CLOSEST_KEYS) if left else shared
         links = cut_lineage(links.union(_exact_links(docs, nodes, _tile_pairs(rows, connected_components(links, rounds=1 if left else None), sized, left > 0))))
 
-    members = known.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(connected_components(links), "node", "left")
+    members = nodes.withColumnRenamed("doc_id", "first_id").join(connected_components(links), "node", "left")
     members = members.withColumn("grp", F.coalesce("grp", "node"))
     members = members.join(members.groupBy("grp").agg(F.min("first_id").alias("component_id")), "grp").select("node", "component_id")
     found = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node")).join(members, "node", "left")

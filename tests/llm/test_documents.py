@@ -52,7 +52,9 @@ def shingles(text):
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
-def test_near_duplicate_groups_match_all_pairs(docs):
+@pytest.mark.parametrize("few", [0, 1_000_000])
+def test_near_duplicate_groups_match_all_pairs(docs, few, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FEW_LINKS", few)
     rows = [r for r in docs.collect() if r.doc_id is not None]
     sets = {r.doc_id: shingles(r.text) for r in rows}
     group = {i: i for i in sets}
