@@ -328,4 +328,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = cut_lineage(near_duplicate_groups(docs))
     rest = join_ids(docs, groups.where("doc_id <> component_id").select("doc_id"), "left_anti")
     repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    return join_ids(rest, repeated, "left_anti").union(join_ids(rest, repeated, "left_semi").select(docs.columns).dropDuplicates()).select(docs.columns)
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    # Rows are compared as text, since map columns cannot be compared.
+    copies = join_ids(rest, repeated, "left_semi").select(row.alias("row"), F.to_json(row).alias("same")).dropDuplicates(["same"])
+    return join_ids(rest, repeated, "left_anti").select(docs.columns).union(copies.select("row.*"))

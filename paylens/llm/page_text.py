@@ -38,6 +38,8 @@ OUTSIDE_WORDS = set(
     "social comment comments replies disqus respond pagination pager toolbar search complementary contentinfo".split()
 )
 MAIN = {"article", "main"}
+#: Such a word says nothing about an element that holds more than this share of the page's text.
+MOST_OF_PAGE = 0.8
 #: Closing tags that HTML lets authors leave out: an opening tag ends the open element.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
@@ -53,18 +55,23 @@ MAX_TASK_HOSTS = 5_000
 
 
 class Blocks(HTMLParser):
-    """Collects the text blocks of a page as [path, text]; a path is names joined by ``/``."""
+    """Collects the text blocks of a page as [path, text, doubtful elements]. A path is names
+    joined by ``/``; doubtful are the elements that only a word in their class marks as
+    something other than the article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str]] = []
-        self.blocks: list[list[str]] = []
+        self.doubtful: list[list[int]] = []  # [depth, characters] of each that is open
+        self.blocks: list[list] = []
         self.fresh = True
 
     def _end(self, names: set[str], scopes: set[str]) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in names:
                 del self.open[i:]
+                while self.doubtful and self.doubtful[-1][0] >= i:
+                    self.doubtful.pop()
                 return
             if self.open[i][0] in scopes:
                 return
@@ -82,7 +89,10 @@ class Blocks(HTMLParser):
                 self._end(ENDS[tag], SCOPES)
         if tag not in VOID:
             words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z0-9]+", v.lower())}
-            marks = "!" if tag in OUTSIDE or words & OUTSIDE_WORDS else "*" if tag in MAIN or "main" in words else ""
+            named = bool(words & OUTSIDE_WORDS) and tag not in ("html", "body")
+            if named and tag not in OUTSIDE:
+                self.doubtful.append([len(self.open), 0])
+            marks = "!" if tag in OUTSIDE else "?" if named else "*" if tag in MAIN or "main" in words else ""
             self.open.append((tag, tag + marks))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -102,9 +112,11 @@ class Blocks(HTMLParser):
         if self.fresh or not self.blocks or self.blocks[-1][0] != path:
             if not data.strip():
                 return
-            self.blocks.append([path, ""])
+            self.blocks.append([path, "", [*self.doubtful] if "?" in path else []])
             self.fresh = False
         self.blocks[-1][1] += data
+        for element in self.blocks[-1][2]:
+            element[1] += len(data)
 
 
 def page_blocks(html: str) -> list[tuple[str, str]]:
@@ -112,7 +124,14 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     parser = Blocks()
     parser.feed(html)
     parser.close()
-    return [(p, t) for p, text in parser.blocks if (t := " ".join(text.split()))]
+    all_text = sum(len(text) for path, text, _ in parser.blocks if "!" not in path)
+
+    def settled(path: str, doubtful: list[list[int]]) -> str:
+        for _, size in doubtful:
+            path = path.replace("?", "" if size > MOST_OF_PAGE * all_text else "!", 1)
+        return path
+
+    return [(settled(p, d), t) for p, text, d in parser.blocks if (t := " ".join(text.split()))]
 
 
 def page_pattern(blocks: list[tuple[str, str]]) -> list[list]:

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from paylens.llm import page_text, vector_search
@@ -63,3 +64,11 @@ def test_text_repeated_inside_articles_is_template(spark):
 def test_patterns_align_optional_and_repeated_blocks():
     a, b = (page_text.page_pattern([(p, p + x) for p in s]) for s, x in (("hppppf", "1"), ("hptf", "2")))
     assert [i[:3] for i in page_text.merge_patterns(a, b)] == [["h", False, False], ["p", False, False], ["p", True, True], ["t", False, True], ["f", False, False]]
+
+
+@pytest.mark.parametrize("page", ['<body class="post right-sidebar">{}</body>', '<div class="content no-sidebar">{}</div>', '<div class="no-sidebar"><div class="page-header-fixed">{}</div></div>'])
+def test_a_class_name_does_not_hide_the_page(spark, page):
+    text = "A long paragraph about the weather in the north. " * 8
+    inner = f'<nav>Menu</nav><p>{text}</p><p>And {text}</p><div class="comments"><p>First comment, from a reader.</p></div>'
+    pages = spark.createDataFrame([(1, "http://a.example/1", page.format(inner))], "page_id long, url string, html string")
+    assert page_text.extract_pages(pages).first().text == f"{text.strip()}\n\nAnd {text.strip()}"
