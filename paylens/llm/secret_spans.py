@@ -6,19 +6,23 @@ after any other credential word ("pwd is ...", "passphrase: ...") counts as a
 ``credential`` when the cheapest way to build it from known words, dates,
 repeats, keyboard walks and single characters still takes at least 2^30 guesses.
 Known words are those that the documents themselves use, the commonest cheapest.
+Only words that occur inside such values are looked up, so no word list is sent around.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Collection, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from paylens.llm.text import cut_lineage
 from paylens.session import ship_by_value
 
 ship_by_value(__name__)
@@ -43,8 +47,8 @@ COMMON_WORDS = (
     "company server system access money orange purple yellow silver golden january february march april june july august "
     "september october november december monday tuesday wednesday thursday friday saturday sunday the and you"
 ).split()
-#: The commonest words of the documents cost by rank; so many fit into a few MB.
-MAX_WORDS = 100_000
+#: Tables of up to so many bytes are broadcast; larger ones are joined by a shuffle.
+MAX_BROADCAST_BYTES = 8 << 20
 #: Shorter pieces are no cheaper as words; a text found in one document only may be a secret.
 WORD_LENGTHS = (3, 24)
 MIN_WORD_DOCUMENTS = 2
@@ -92,16 +96,46 @@ def guess_bits(value: str, ranks: dict[str, int] = _RANKS) -> float:
     return best[n]
 
 
-def secret_spans(text: str, ranks: dict[str, int] = _RANKS) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of every secret by start, then kind, in code points, end exclusive."""
+class _AnyWord:
+    """Stands for a list in which every word is the commonest, for a lower bound of the cost."""
+
+    def get(self, word: str) -> int | None:
+        return 1 if word.isalpha() else None
+
+
+def context_values(text: str) -> Iterator[tuple[int, str]]:
+    """Start and value of what follows each credential word, from 8 characters on."""
+    for m in CONTEXT.finditer(text):
+        value = m[1].rstrip(".,;:!?)")
+        if len(value) >= 8:
+            yield m.start(1), value
+
+
+def open_values(text: str) -> set[str]:
+    """Values of ``text`` for which the words of the documents decide whether they are credentials."""
+    return {v for v in {v for _, v in context_values(text)} if guess_bits(v, _AnyWord()) < MIN_BITS <= guess_bits(v)}
+
+
+def words_inside(value: str) -> set[str]:
+    """Every piece of ``value`` that could be a known word."""
+    low = value.lower()
+    ends = ((i, j) for i in range(len(low)) for j in range(i + WORD_LENGTHS[0], min(len(low), i + WORD_LENGTHS[1]) + 1))
+    return {w for i, j in ends for w in (low[i:j], low[i:j].translate(_LEET)) if w.isalpha()}
+
+
+def secret_spans(text: str, weak: Collection[str] = ()) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of every secret by start, then kind, in code points, end exclusive.
+
+    ``weak`` has values that known words make easy to guess.
+    """
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    taken = list(found)
-    for m in CONTEXT.finditer(text):
-        value = m[1].rstrip(".,;:!?)")
-        start, end = m.start(1), m.start(1) + len(value)
-        if len(value) >= 8 and all(end <= a or start >= b for _, a, b in taken) and guess_bits(value, ranks) >= MIN_BITS:
+    found.sort(key=lambda s: s[1])
+    starts, furthest = [s[1] for s in found], [0, *accumulate((s[2] for s in found), max)]
+    for start, value in context_values(text):
+        end = start + len(value)
+        if furthest[bisect_left(starts, end)] <= start and value not in weak and guess_bits(value) >= MIN_BITS:
             found.append(("credential", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -115,29 +149,75 @@ def _redacted(text: str, spans: list[tuple[str, int, int]]) -> str:
     return "".join([*parts, text[at:]])
 
 
-def word_ranks(texts: DataFrame) -> dict[str, int]:
-    """Rank of each known word by how many of the ``texts`` (text) use it.
+def word_ranks(texts: DataFrame) -> DataFrame:
+    """(word, rank) of each word that at least two of the ``texts`` (text) use, by their number.
 
-    What follows a credential word does not count, so that no secret becomes a word.
+    A word's rank is one more than the number of commoner words. What follows a
+    credential word does not count, so that no secret becomes a word.
     """
     plain = F.lower(F.regexp_replace("text", CONTEXT.pattern, " "))
     words = texts.select(F.explode(F.array_distinct(F.split(plain, r"\P{L}+"))).alias("word")).where(F.length("word").between(*WORD_LENGTHS))
-    common = words.groupBy("word").count().where(F.col("count") >= MIN_WORD_DOCUMENTS).orderBy(F.desc("count"), "word").limit(MAX_WORDS)
-    ranks = {row["word"]: i for i, row in enumerate(common.collect(), 1)}
-    return ranks | {w: min(i, ranks.get(w, i)) for w, i in _RANKS.items()}
+    counts = cut_lineage(words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_WORD_DOCUMENTS))
+    # One row for each different count: few, however many words there are.
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words"))
+    ranks = sizes.select("n", (F.sum("words").over(Window.orderBy(F.desc("n"))) - F.col("words") + 1).alias("rank"))
+    return counts.join(ranks, "n").select("word", "rank")
+
+
+def _broadcast_if_small(df: DataFrame, size: Column) -> DataFrame:
+    """``df``, marked for broadcast if its rows of ``size`` bytes stay below the bound."""
+    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES else df
+
+
+def _open_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(k, v) for k, t in zip(*(c.to_pylist() for c in batch.columns), strict=True) for v in open_values(t)]
+        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int64()), pa.array([v for _, v in rows], pa.string())], ["text_key", "value"])
+
+
+def _words_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for value in batch.column(0).to_pylist():
+            words = sorted(words_inside(value))
+            yield pa.RecordBatch.from_arrays([pa.array([value] * len(words), pa.string()), pa.array(words, pa.string())], ["value", "word"])
 
 
-def _scan(ranks: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
-            text = batch.column(batch.schema.get_field_index("text"))
-            spans = [secret_spans(t or "", ranks.value) for t in text.to_pylist()]
-            clean = [t if not s else _redacted(t, s) for t, s in zip(text.to_pylist(), spans, strict=True)]
-            rows = [[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in spans]
-            yield pa.RecordBatch.from_arrays([*(c for c, n in zip(batch.columns, batch.schema.names, strict=True) if n != "text"), pa.array(clean, pa.string()), pa.array(rows, kind)], [*(n for n in batch.schema.names if n != "text"), "redacted", "secret_spans"])
+def _weak_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(*(c.to_pylist() for c in batch.columns), strict=True)
+        weak = [v for v, known in rows if guess_bits(v, _RANKS | {k["word"]: min(k["rank"], _RANKS.get(k["word"], k["rank"])) for k in known}) < MIN_BITS]
+        yield pa.RecordBatch.from_arrays([pa.array(weak, pa.string())], ["value"])
 
-    return run
+
+def weak_values(texts: DataFrame) -> DataFrame:
+    """(text_key, weak) for the ``texts`` (text_key, text) with values after credential
+    words that the words of all texts make easy to guess."""
+    found = cut_lineage(texts.where("text IS NOT NULL").mapInArrow(_open_values, "text_key long, value string").distinct())
+    inside = found.select("value").distinct().mapInArrow(_words_inside, "value string, word string")
+    known = inside.join(word_ranks(texts), "word").groupBy("value").agg(F.collect_list(F.struct("word", "rank")).alias("known"))
+    weak = cut_lineage(known.mapInArrow(_weak_values, "value string"))
+    return cut_lineage(found.join(_broadcast_if_small(weak, F.octet_length("value") + 16), "value").groupBy("text_key").agg(F.collect_list("value").alias("weak")))
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+    for batch in batches:
+        row, texts, weak = batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()
+        spans = [secret_spans(t or "", set(w or ())) for t, w in zip(texts, weak, strict=True)]
+        clean = [_redacted(t, s) if s else t for t, s in zip(texts, spans, strict=True)]
+        rows = [[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in spans]
+        yield pa.RecordBatch.from_arrays([row, pa.array(clean, pa.string()), pa.array(rows, kind)], ["row", "redacted", "secret_spans"])
+
+
+def _scanned(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
+    """(row, redacted, secret_spans); ``row`` holds the ``keep`` columns, so that no names clash."""
+    kept = F.struct(*(F.col(f"`{c}`") for c in keep), F.lit(0).alias("_")).alias("row")
+    chosen = docs.select(kept, F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    weak = weak_values(chosen.select("text_key", "text"))
+    size = F.aggregate("weak", F.lit(32), lambda n, v: n + F.octet_length(v) + 16)
+    rows = chosen.join(_broadcast_if_small(weak, size), "text_key", "left").select("row", "text", "weak")
+    spans = ArrayType(StructType().add("kind", "string").add("start", "long").add("end", "long"))
+    return rows.mapInArrow(_scan, StructType([rows.schema["row"]]).add("redacted", "string").add("secret_spans", spans))
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -146,10 +226,13 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...]
 
     A null or empty text has no spans. The words of all texts are counted first.
     """
-    chosen = docs.select(*keep, F.col(text_col).alias("text"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema if f.name != "text")
-    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(chosen.select("text")))
-    return chosen.mapInArrow(_scan(ranks), f"{kept}, redacted string, secret_spans array<struct<kind:string,start:long,end:long>>")
+    return _scanned(docs, text_col, list(keep)).select(*(F.col("row").getField(c).alias(c) for c in keep), "redacted", "secret_spans")
+
+
+def redact_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with each secret in ``text`` replaced by its kind in brackets; all other columns stay."""
+    found = _scanned(docs, "text", [c for c in docs.columns if c != "text"])
+    return found.select(*(F.col("redacted").alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def spans_text(spans: Column) -> Column:
