@@ -65,8 +65,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampling probability and choice of each document, without its text."""
-    return mixing.sampling_plan(_documents(spark, data_dir)).drop("text")
+    """How many copies of each document a sample as large as the corpus takes, without its text."""
+    return mixing.sampling_plan(_documents(spark, data_dir), share=1.0).drop("text")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

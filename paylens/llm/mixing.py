@@ -1,8 +1,8 @@
 """Sample documents so that sources, languages and topics reach target shares of the tokens.
 
 Iterative proportional fitting scales the token total of every (source, language,
-topic) cell until all three marginals match; a document's sampling probability is
-its cell's weight, scaled so that the largest is one.
+topic) cell until all three marginals match; a document's weight is its cell's, scaled
+to the wanted size of the sample. Weights above one are copies that are wanted for sure.
 """
 
 from __future__ import annotations
@@ -85,7 +85,8 @@ def fitted_cells(cells: DataFrame, targets: dict[str, DataFrame], rounds: int =
         schema = ", ".join([*(f"{m} string" for m in targets), "factor double"])
         return F.broadcast(cells.sparkSession.createDataFrame(list(rows[[*targets, "factor"]].itertuples(index=False, name=None)), schema))
     targets = {m: cut_lineage(t) for m, t in targets.items()}
-    fitted = cells.withColumn("factor", F.lit(1.0) / cells.agg(F.sum("n")).first()[0])
+    total = float(cells.agg(F.sum("n")).first()[0] or 1)
+    fitted = cells.withColumns({"n": F.col("n") / F.lit(total), "factor": F.lit(1.0)})
     for _ in range(rounds):
         for m, target in targets.items():
             sums = fitted.groupBy(m).agg(F.sum(F.col("n") * F.col("factor")).alias("sum"))
@@ -99,8 +100,14 @@ def fitted_cells(cells: DataFrame, targets: dict[str, DataFrame], rounds: int =
     return fitted.drop("n")
 
 
-def sampling_plan(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 17) -> DataFrame:
-    """Every row of ``docs`` with the columns topic, n_tokens, probability and sampled.
+def sampling_plan(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 17, share: float | None = None) -> DataFrame:
+    """Every row of ``docs`` with the columns topic, n_tokens, weight, probability, copies and sampled.
+
+    ``share`` is the wanted size of the sample, as a share of all tokens. A row's
+    ``weight`` is how many copies of it the sample should hold on average, ``copies``
+    how many it does hold, ``probability`` the chance of at least one. Without
+    ``share``, the sample is the largest that needs no copies; a tiny category that
+    should grow then makes it small.
 
     ``targets`` gives the wanted share per category of any margin; a margin
     without targets gets tempered shares of what is there. Shares are scaled to
@@ -118,10 +125,11 @@ def sampling_plan(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
         rows = rows.withColumn(f"_{m}", F.when(name.isin(*own), name).otherwise("other") if own else name)
     cells = cut_lineage(rows.groupBy(*(f"_{m}" for m in MARGINS)).agg(F.sum("n_tokens").alias("n")))
     fitted = fitted_cells(cells, {f"_{m}": target_shares(cells, f"_{m}", own) for m, own in targets.items()})
-    largest = fitted.agg(F.max("factor")).first()[0] or 1.0
+    scale = share or 1.0 / (fitted.agg(F.max("factor")).first()[0] or 1.0)
 
-    columns = [c for c in rows.columns if c not in {"probability", *(f"_{m}" for m in MARGINS)}]
-    rows = rows.join(fitted, [f"_{m}" for m in MARGINS]).select(*columns, (F.col("factor") / F.lit(float(largest))).alias("probability"))
-    probability = F.least(F.lit(1.0), F.col("probability"))
+    columns = [c for c in rows.columns if c not in {"weight", "probability", "copies", "sampled", *(f"_{m}" for m in MARGINS)}]
+    rows = rows.join(fitted, [f"_{m}" for m in MARGINS]).select(*columns, (F.col("factor") * F.lit(float(scale))).alias("weight"))
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(2**53))
-    return rows.withColumn("probability", probability).withColumn("sampled", chance < F.col("probability"))
+    whole = F.floor(F.col("weight") + F.lit(1e-9))
+    copies = whole + (chance < F.col("weight") - whole).cast("long")
+    return rows.withColumns({"probability": F.least(F.lit(1.0), F.col("weight")), "copies": copies, "sampled": copies > 0})

@@ -145,6 +145,19 @@ def test_words_of_the_documents_are_no_credentials(spark):
     assert got == {**dict(enumerate(texts)), 1: "pwd: [credential]", 2: "pwd: [credential] again"}
 
 
+def test_rare_words_odd_columns_and_many_secrets(spark, monkeypatch):
+    # Credentials made up for this test.
+    texts = ["The password is Zwiebelkuchen today", "Some Zwiebelkuchen, please", "zwiebelkuchen again", "pwd: Xq7!vLp2#Rt", None, ""]
+    rows = [(t, "mine", {"a": i}, i) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "text string, redacted string, `row` map<string,int>, `weak no.` int")
+    for size in (secret_spans.MAX_BROADCAST_BYTES, -1):
+        monkeypatch.setattr(secret_spans, "MAX_BROADCAST_BYTES", size)
+        got = sorted(secret_spans.redact_secrets(df).collect(), key=lambda r: r["weak no."])
+        assert [tuple(r) for r in got] == [*rows[:3], ("pwd: [credential]", *rows[3][1:]), *rows[4:]]
+    many = "password: abcdefgh1 pwd is Xq7!vLp2#Rt\n" * 20_000
+    assert Counter(k for k, _, _ in secret_spans.secret_spans(many)) == {"assign": 20_000, "credential": 20_000}
+
+
 def test_guessing_cost_prefers_the_cheapest_pieces():
     easy = ("password", "qwertyuiop", "aaaaaaaaaa", "1987-05-17", "P4ssw0rd2019")
     assert all(secret_spans.guess_bits(v) < 25 for v in easy) and secret_spans.guess_bits("xK8#vQz2Lm") > 45 and secret_spans.guess_bits("") == 0
@@ -257,6 +270,21 @@ def test_mixture_reaches_target_shares(spark):
     assert abs(expected - sampled) < 4 * math.sqrt(expected) and got.agg(F.max("probability")).first()[0] <= 1
 
 
+def test_one_more_document_hardly_changes_the_sample(spark):
+    rows = [(i, "word " * 9 + "x", "en", "large", 0, "") for i in range(5000)]
+    alone, joined = (mixing.sampling_plan(spark.createDataFrame(r, SCHEMA), share=0.8).agg(F.sum("copies"), F.sum("weight")).first() for r in (rows, [*rows, (9999, "word " * 9 + "x", "en", "tiny", 0, "")]))
+    assert math.isclose(alone[1], 4000) and abs(joined[1] - alone[1]) < 3 and abs(joined[0] - alone[0]) < 10
+
+
+@pytest.mark.parametrize("cells", [mixing.MAX_LOCAL_CELLS, 0])
+def test_wanted_documents_are_repeated(spark, monkeypatch, cells):
+    monkeypatch.setattr(mixing, "MAX_LOCAL_CELLS", cells)
+    rows = [(i, "some words", "en", "a" if i % 10 else "b", 0, "") for i in range(5000)]
+    got = mixing.sampling_plan(spark.createDataFrame(rows, SCHEMA), {"source": {"a": 0.5, "b": 0.5}}, share=1.0)
+    copies = {r.source: (r.n, r.most) for r in got.groupBy("source").agg(F.sum("copies").alias("n"), F.max("copies").alias("most")).collect()}
+    assert copies["b"] == (2500, 5) and abs(copies["a"][0] - 2500) < 150 and copies["a"][1] == 1
+
+
 def test_every_source_has_its_own_target(spark, monkeypatch):
     rows = [(i * 100 + k, "word " * 9 + "x", "en" if k % 2 else "de", f"s{i}", 0, "") for i in range(300) for k in range(2 + i % 7)]
     df = spark.createDataFrame(rows, SCHEMA)
