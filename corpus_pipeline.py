@@ -13,7 +13,7 @@ from paylens.llm.mixing import sampling_plan
 from paylens.llm.near_duplicates import drop_near_duplicates
 from paylens.llm.packing import pack_documents
 from paylens.llm.quality import clean_documents
-from paylens.llm.secret_spans import find_secrets
+from paylens.llm.secret_spans import redact_secrets
 from paylens.session import work_dir
 
 
@@ -34,13 +34,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each secret by its kind in brackets."""
-    others = tuple(c for c in docs.columns if c != "text")
-    return _counted(find_secrets(docs, keep=others).withColumnRenamed("redacted", "text"), docs.columns)
+    return _counted(redact_secrets(docs), docs.columns)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample documents towards the target shares of sources, languages and topics."""
-    return sampling_plan(docs).where("sampled").select(docs.columns)
+    """Thin out sources, languages and topics that are above their target share.
+
+    Those below it stay whole. No document is repeated, as copies have just been removed."""
+    return sampling_plan(docs, share=1.0).where("sampled").select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
