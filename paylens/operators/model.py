@@ -13,6 +13,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens import vocab
-from paylens.operators.cleaning import FLAG_COLUMNS
+from paylens.operators.cleaning import FLAG_COLUMNS, add_text_fields, with_salary
 
 log = logging.getLogger("paylens")
 
@@ -303,12 +304,12 @@ def profile_rows(profiles: DataFrame) -> DataFrame:
     )
 
 
-def encode_profiles(features: PipelineModel, profiles: DataFrame) -> DataFrame:
-    """Profiles as feature vectors with ``unseen_city`` / ``unseen_degree`` flags,
-    encoded by the fitted feature stages of a model."""
+def encode_with_unseen(features: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Rows shaped like training rows as feature vectors with ``unseen_city`` /
+    ``unseen_degree`` flags, encoded by the fitted feature stages of a model."""
     indexer = features.stages[0]
     n_cities, n_degrees = (len(x) for x in indexer.labelsArray)
-    encoded = encode(features, profile_rows(profiles))
+    encoded = encode(features, rows)
     return encoded.select(
         "*",
         (F.col("city_idx") >= n_cities).alias("unseen_city"),
@@ -316,6 +317,30 @@ def encode_profiles(features: PipelineModel, profiles: DataFrame) -> DataFrame:
     )
 
 
+def encode_profiles(features: PipelineModel, profiles: DataFrame) -> DataFrame:
+    """Profiles as feature vectors, with the flags of :func:`encode_with_unseen`."""
+    return encode_with_unseen(features, profile_rows(profiles))
+
+
+def estimate_salaries(model: SalaryModel, postings: DataFrame) -> DataFrame:
+    """Estimated monthly pay (truncated) of postings whose salary text is unreadable.
+    Postings without a card text are left out, as nothing is known about them."""
+    hidden = with_salary(postings.select("row_no", "title", "salary", "raw_text").where("raw_text is not null")).where("avg_salary is null")
+    rows = add_text_fields(hidden).withColumnRenamed("_city", "city_clean")
+    scored = model.forest.transform(encode_with_unseen(model.features, rows))
+    return scored.select("row_no", "city_clean", "exp_years", "degree_value", "unseen_city", "unseen_degree", F.col("prediction").cast("bigint").alias("estimated_salary"))
+
+
+def month_errors(rows: DataFrame, month: date, params: ForestParams | None = None) -> tuple[float, float]:
+    """Mean absolute errors for the postings of ``month``: of a forest fitted on those of
+    earlier months, and of their mean pay."""
+    earlier = rows.where(F.col("month") < F.lit(month))
+    mean = earlier.agg(F.avg(LABEL)).first()[0]
+    model = fit_salary_model(earlier.withColumn("split", F.lit("train")), params)
+    errors = [F.avg(F.abs(F.col(LABEL) - guess)) for guess in (F.col("prediction"), F.lit(mean))]
+    return tuple(model.predict(rows.where(F.col("month") == F.lit(month))).agg(*errors).first())
+
+
 def score_profiles(model: SalaryModel, profiles: DataFrame, annual_months: int = vocab.PREDICTION_ANNUAL_MONTHS) -> DataFrame:
     """Monthly and annual predicted pay (truncated) per profile; null without experience."""
     scored = model.forest.transform(encode_profiles(model.features, profiles))

@@ -120,13 +120,16 @@ def city_pay_from_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.city_salary_ranking(cards_to_clean_table(spark, data_dir))
 
 
-def monthly_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pay over time from captured cards: each posting dated by its first
-    readable card's capture time, then postings and pay per month."""
+def dated_clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean postings from captured cards, each dated by its first readable card's capture time."""
     cards = job_cards(spark, data_dir).select("seq", "captured_at", "card_text", "salary_text")
     postings = ingest.ingest_cards(cards, keep=("captured_at",))
-    clean = cleaning.clean_postings(postings, id_cols=("seq", "captured_at"))
-    return reports.monthly_salary_trend(clean)
+    return cleaning.clean_postings(postings, id_cols=("seq", "captured_at"))
+
+
+def monthly_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and pay per month, from captured cards."""
+    return reports.monthly_salary_trend(dated_clean_postings(spark, data_dir))
 
 
 def posting_salary_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from paylens import vocab
 from paylens.operators import model as m
 from paylens.operators import quality
+from paylens.operators.pay_effects import pay_effects
+from paylens.plans.cards import dated_clean_postings
 from paylens.plans.postings import clean_table
 from paylens.session import stored_rows, work_dir
 from paylens.sources.tables import place_for, read_table
@@ -192,6 +194,31 @@ def next_skill_value(spark: SparkSession, data_dir: str, params: m.ForestParams
     return m.next_skill_value(saved_model(spark, data_dir, model_path, params), read_table(spark, data_dir, "candidate_profiles"))
 
 
+def estimate_hidden_salaries(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None, model_path: str | None = None) -> DataFrame:
+    """Estimated pay of postings that state no readable salary, by the model saved at
+    ``model_path``, or a new one."""
+    return m.estimate_salaries(saved_model(spark, data_dir, model_path, params), read_table(spark, data_dir, "postings_raw"))
+
+
+def marginal_pay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each degree, city, skill and year of experience adds to pay, all else equal."""
+    return pay_effects(stored_training_rows(spark, data_dir))
+
+
+def backtest_salary_model(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None, min_rows: int = 10) -> DataFrame:
+    """How well each month's pay is predicted from the postings of earlier months, from
+    ``min_rows`` of them on. One forest is fitted for each month."""
+    clean = dated_clean_postings(spark, data_dir).withColumnRenamed("seq", "row_no")
+    month = F.trunc(F.to_date(F.date_format("captured_at", "yyyy-MM-dd")), "month")
+    rows = stored_rows(m.training_set(clean.withColumn("month", month), ("row_no", "month")), "backtest")
+    found, before = [], 0
+    for r in rows.groupBy("month").count().orderBy("month").collect():
+        if before >= min_rows:
+            found.append((r["month"], before, r["count"], *m.month_errors(rows, r["month"], params)))
+        before += r["count"]
+    return spark.createDataFrame(found, "month date, n_train bigint, n_test bigint, mae double, mae_mean double")
+
+
 def model_error_by_city(spark: SparkSession, data_dir: str, params: m.ForestParams | None = None) -> DataFrame:
     """Where the salary model is weakest: test-set error per city."""
     model, rows = trained_model(spark, data_dir, params)

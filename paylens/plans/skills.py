@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paylens.functions import skill_text
 from paylens.functions.text import strip_unicode
 from paylens.operators import dictionary, matching, skill_words
+from paylens.operators import title_terms as terms
 from paylens.plans.postings import clean_table
 from paylens.session import stored_rows
 from paylens.sources.tables import read_table
@@ -25,6 +26,14 @@ def new_skill_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return skill_words.word_premiums(stored_rows(totals.where(F.col("word").isNull() | ~skill_words.is_listed(F.col("word"))), "skill-words"))
 
 
+def title_terms(spark: SparkSession, data_dir: str, min_postings: int = 10) -> DataFrame:
+    """Chinese terms in at least ``min_postings`` job titles, with their demand and pay."""
+    clean = clean_table(spark, data_dir).select("title", "avg_salary")
+    totals = skill_words.word_totals(clean, terms.chinese_strings(F.col("title")))
+    often = stored_rows(totals.where(F.col("word").isNull() | (F.col("n_postings") >= min_postings)), "title-terms")
+    return skill_words.word_premiums(terms.whole_terms(often)).withColumnRenamed("word", "term")
+
+
 def skill_supply_and_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every skill that candidates name: how many name it, how many postings mention it
     and what those pay."""
