@@ -43,3 +43,17 @@ def test_rows_with_equal_nulls_are_scored(spark):
     unknown = rows.withColumns({"city_clean": F.lit(None).cast("string"), "degree_value": F.lit(None).cast("int")})
     got = m.fit_salary_model(rows, m.ForestParams(num_trees=2, max_depth=3)).predict(unknown)
     assert got.where("unseen_city and unseen_degree and prediction > 8000").count() == 120
+
+
+def test_different_features_are_scored_on_all_cores(spark, monkeypatch):
+    rows = postings(spark, 1200)
+    model, tasks = m.fit_salary_model(rows, m.ForestParams(num_trees=2, max_depth=3)), []
+
+    class Counting:
+        def transform(self, kinds):
+            tasks.append(kinds.rdd.getNumPartitions())
+            return kinds.withColumn("prediction", F.lit(1.0))
+
+    monkeypatch.setattr(m.SalaryModel, "forest", Counting())
+    assert model.predict(rows).count() == 1200
+    assert tasks == [spark.sparkContext.defaultParallelism]
