@@ -57,3 +57,21 @@ def test_different_features_are_scored_on_all_cores(spark, monkeypatch):
     monkeypatch.setattr(m.SalaryModel, "forest", Counting())
     assert model.predict(rows).count() == 1200
     assert tasks == [spark.sparkContext.defaultParallelism]
+
+
+def test_a_large_forest_is_fitted_in_small_parts(spark, monkeypatch):
+    """Each fit sums up all nodes of its trees in every partition, so it has few of both."""
+    rows, fits, forest = postings(spark, 1200), [], m.forest
+
+    def watched(params):
+        fits.append((params.num_trees, params.seed))
+        return forest(params)
+
+    monkeypatch.setattr(m, "forest", watched)
+    model = m.fit_salary_model(rows, m.ForestParams(num_trees=60, max_depth=3))
+    assert sorted(n for n, _ in fits) == [10, 25, 25] and len({seed for _, seed in fits}) == 3
+    trees = model.forest.trees
+    assert model.forest.getNumTrees == len(trees) == 60 and len({t.toDebugString.split("\n", 1)[1] for t in trees}) > 50
+    assert model.forest.getOrDefault("maxDepth") == 3 and model.forest.getOrDefault("labelCol") == m.LABEL
+    scored = model.forest.transform(m.encode(model.features, rows.limit(1))).first()
+    assert scored["prediction"] == pytest.approx(sum(t.predict(scored["features"]) for t in trees) / 60)
