@@ -6,11 +6,15 @@ then by pay. Two postings with the same city, experience, degree and skills rank
 for everybody but for their pay, so only the ``k`` best paid of each such group can ever
 be among somebody's ``k`` best. Profiles therefore meet a table whose size depends on how
 many different demands there are, not on how many postings, and equal profiles meet it once.
+
+A candidate need not meet all of these either. Where a posting shares just the skills P with
+somebody, and ``k`` better paid ones have all of P too, it is not among their ``k`` best. So for
+each part P of a candidate's skills, only the ``k`` best paid postings that have P are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens import vocab
@@ -47,26 +51,44 @@ def profile_needs(profiles: DataFrame) -> DataFrame:
     return found.where("city_clean is not null and most_exp is not null")
 
 
+def skill_parts(spark: SparkSession) -> DataFrame:
+    """Each set of listed skills (``skills``) with each set that is a part of it (``part``), as bits."""
+    sets = spark.range(1 << len(FLAG_COLUMNS)).select(F.col("id").cast("int").alias("skills"))
+    return sets.crossJoin(sets.withColumnRenamed("skills", "part")).where(F.col("skills").bitwiseAND(F.col("part")) == F.col("part"))
+
+
+def at_asked_experience(needs: DataFrame, demands: DataFrame) -> DataFrame:
+    """``needs`` with the experience lowered to the most that a posting in the wanted city asks
+    for and the candidate has. The same postings suit, and candidates between two such values
+    become alike. Those with less experience than any posting asks for are left out."""
+    asked = demands.groupBy("city_clean").agg(F.collect_set("exp_years").alias("asked"))
+    reached = F.array_max(F.filter("asked", lambda years: years <= F.col("most_exp")))
+    return needs.join(asked, "city_clean").withColumn("most_exp", reached).drop("asked").where("most_exp is not null")
+
+
 def match_profiles(profiles: DataFrame, clean: DataFrame, k: int = 10) -> DataFrame:
     """Each profile's ``k`` best suitable postings, best first: by shared skills, then pay, then
     ``row_no``. Profiles with fewer suitable postings get fewer rows."""
     demands = _best(distinct_postings(clean), ["city_clean", "exp_years", "degree_value", "skills"], k)
-    degrees = F.explode(F.sequence("degree_value", F.lit(max(vocab.PROFILE_DEGREES.values())))).alias("most_degree")
-    within = _best(demands.select("*", degrees), ["city_clean", "exp_years", "most_degree", "skills"], k)
+    needs = at_asked_experience(profile_needs(profiles), demands)
+    parts = F.broadcast(skill_parts(clean.sparkSession))
 
-    needs = profile_needs(profiles)
-    limits = needs.select("city_clean", "most_degree", "most_exp").distinct()
-    reach = within.join(limits, ["city_clean", "most_degree"]).where("exp_years <= most_exp")
+    # The k best paid postings with each part of the skills, and perhaps more skills.
+    holding = _best(demands.join(parts, "skills"), ["city_clean", "exp_years", "degree_value", "part"], k)
+    degrees = F.explode(F.sequence("degree_value", F.lit(max(vocab.PROFILE_DEGREES.values())))).alias("most_degree")
+    within = _best(holding.select("*", degrees), ["city_clean", "exp_years", "most_degree", "part"], k)
     limit = ["city_clean", "most_degree", "most_exp"]
-    # At most k postings for each of the 512 skill sets.
-    offers = _best(reach, [*limit, "skills"], k).groupBy(*limit).agg(F.collect_list(F.struct("skills", "avg_salary", "row_no", "title")).alias("offers"))
+    reach = within.join(needs.select(*limit).distinct(), ["city_clean", "most_degree"]).where("exp_years <= most_exp")
+    offer = F.struct((-F.col("avg_salary")).alias("less_paid"), "row_no", "title", "skills")
+    offers = _best(reach, [*limit, "part"], k).groupBy(*limit, "part").agg(F.collect_list(offer).alias("offers"))
 
     def ranked(offer: Column) -> Column:
-        shared = F.bit_count(offer["skills"].bitwiseAND(F.col("has")))
-        return F.struct((-shared).alias("less_shared"), (-offer["avg_salary"]).alias("less_paid"), offer["row_no"].alias("row_no"), offer["title"].alias("title"))
+        return F.struct((-F.bit_count("part")).alias("less_shared"), *(offer[c].alias(c) for c in ("less_paid", "row_no", "title")))
 
-    kinds = needs.drop("profile_id").distinct().join(offers, limit)
-    kinds = kinds.select(*limit, "has", F.slice(F.array_sort(F.transform("offers", ranked)), 1, k).alias("best"))
+    # Each posting counts where the part is all that it shares with the candidate.
+    kinds = needs.drop("profile_id").distinct().join(parts.withColumnRenamed("skills", "has"), "has").join(offers, [*limit, "part"])
+    shared = F.transform(F.filter("offers", lambda o: o["skills"].bitwiseAND(F.col("has")) == F.col("part")), ranked)
+    kinds = kinds.groupBy(*limit, "has").agg(F.slice(F.array_sort(F.flatten(F.collect_list(shared))), 1, k).alias("best"))
     matched = needs.join(kinds, [*limit, "has"]).select("profile_id", F.posexplode("best").alias("place", "posting"))
     return matched.select(
         "profile_id",

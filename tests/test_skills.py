@@ -83,3 +83,13 @@ def test_a_word_that_all_postings_have_has_no_premium(spark):
     got = {tuple(r) for r in sw.word_premiums(sw.word_totals(clean, sw.latin_words(F.col("raw_text")))).collect()}
     assert got == {("etl", 2, 4000.0, None), ("c++", 1, 3000.0, -2000.0)}
     assert sw.word_premiums(sw.word_totals(clean.limit(0), sw.latin_words(F.col("raw_text")))).count() == 0
+
+
+def test_candidates_meet_few_postings_for_each_part_of_their_skills(spark):
+    """Made-up candidates: experience between two asked values counts as the lower one."""
+    demands = spark.createDataFrame([("南京", 1.0), ("南京", 3.0), ("北京", 5.0)], "city_clean string, exp_years double")
+    needs = spark.createDataFrame([(1, "南京", 3.0), (2, "南京", 4.5), (3, "南京", 2.9), (4, "南京", 0.5), (5, "火星", 9.0)], "profile_id long, city_clean string, most_exp double")
+    got = matching.at_asked_experience(needs, demands).select("profile_id", "most_exp").collect()
+    assert sorted(tuple(r) for r in got) == [(1, 3.0), (2, 3.0), (3, 1.0)]
+    parts = matching.skill_parts(spark)
+    assert parts.count() == 3**9 and sorted(r.part for r in parts.where("skills = 5").collect()) == [0, 1, 4, 5]
